@@ -86,7 +86,9 @@ def cascade_delete(
     doomed = doomed_orders.select("order_id").distinct()
     doomed_lines = lines.join(doomed, "order_id", "left_semi").select("order_item_id").distinct()
     return {
-        "shop_orders": orders.join(doomed, "order_id", "left_anti"),
-        "order_items": lines.join(doomed, "order_id", "left_anti"),
-        "modifications": modifications.join(doomed_lines, "order_item_id", "left_anti"),
+        "shop_orders": orders.join(doomed, "order_id", "left_anti").select(*orders.columns),
+        "order_items": lines.join(doomed, "order_id", "left_anti").select(*lines.columns),
+        "modifications": modifications.join(doomed_lines, "order_item_id", "left_anti").select(
+            *modifications.columns
+        ),
     }

@@ -25,14 +25,14 @@ def daily_roster(days: DataFrame, employees: DataFrame, seed: int = 42, role: st
     Instead of pairing every date with every cashier, cashiers are numbered
     1..n (a distributed dense numbering), each date draws a number from a keyed
     hash of (seed, date), and an equi-join on that number fetches the cashier.
-    With no cashier the draw raises.
+    With no cashier ``NoCashier`` is raised.
     """
     cashiers = employees.where(F.col("role") == F.lit(role)).select("employee_id").distinct()
     numbered = assign_dense_ids(cashiers, ["employee_id"], id_col="_cashier_no")
+    if numbered.isEmpty():
+        raise NoCashier(f"no employee has the role {role!r}")
     n = numbered.select(F.count(F.lit(1))).scalar()
-    pick = F.when(
-        n > F.lit(0), F.lit(1) + F.pmod(keyed_draw(seed, "cashier", F.col("day")), n)
-    ).otherwise(F.raise_error(F.lit(f"no employee has the role {role!r}")))
+    pick = F.lit(1) + F.pmod(keyed_draw(seed, "cashier", F.col("day")), n)
     drawn = days.select("day").distinct().select("day", pick.cast("bigint").alias("_cashier_no"))
     return drawn.join(numbered, "_cashier_no").select("day", "employee_id")
 
