@@ -21,7 +21,7 @@ from steeped.operators.rollups import key_high_water_marks
 from steeped.plans import generate as G
 from steeped.plans import load as L
 from steeped.plans import menu as M
-from steeped.session import work_path
+from steeped.session import materialize, work_path
 from steeped.sources.csv import read_csv_text, write_stage_csv
 from steeped.sources.tables import (
     append_table,
@@ -112,7 +112,7 @@ def quarantine_staged_orders(spark: SparkSession, root: str, out: str | None = N
         f"{out}/accepted"
     )
     status.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return status.orderBy("order_id", "order_date", "total_amount")
+    return status
 
 
 def quarantine_staged_lines(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -131,7 +131,7 @@ def quarantine_staged_lines(spark: SparkSession, root: str, out: str | None = No
         f"{out}/accepted"
     )
     status.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(f"{out}/quarantine")
-    return status.orderBy(*S.ORDER_ITEMS.fieldNames())
+    return status
 
 
 LOAD_TARGETS = ("products", "product_recipe", "shop_orders", "order_items")
@@ -157,7 +157,7 @@ def load_sales_batch(
     high-water marks next to the tables.
     """
     current = read_tables(spark, warehouse, S.MODEL_TABLES)
-    numbered = M.number_menu(menu).checkpoint(eager=True)
+    numbered = M.number_menu(menu)
     bad_prices = numbered.where(~M.price_is_plain("unit_price")).limit(1).count()
     rejected = [(n, False, 0) for n in LOAD_TARGETS]
     schema = "table_name string, batch_accepted boolean, rows_added bigint"
@@ -190,7 +190,7 @@ def load_sales_batch(
 def record_high_water_marks(spark: SparkSession, warehouse: str) -> None:
     """Store the highest product, order and line id, for numbering the next batch."""
     t = read_tables(spark, warehouse, ("products", "shop_orders", "order_items"))
-    marks = key_high_water_marks(t["products"], t["shop_orders"], t["order_items"]).checkpoint(eager=True)
+    marks = materialize(key_high_water_marks(t["products"], t["shop_orders"], t["order_items"]))
     marks.write.mode("overwrite").parquet(f"{warehouse.rstrip('/')}/key_high_water_marks.parquet")
 
 
@@ -217,8 +217,8 @@ def resume_sales_load(
     clashes = clash_o.limit(1).count() + clash_l.limit(1).count()
     if clashes:
         raise BatchRejected({"stored_row_differs": clashes})
-    missing_o = staged_orders.join(stored_o.select("order_id"), "order_id", "left_anti").checkpoint(eager=True)
-    missing_l = staged_lines.join(stored_l.select("order_item_id"), "order_item_id", "left_anti").checkpoint(eager=True)
+    missing_o = materialize(staged_orders.join(stored_o.select("order_id"), "order_id", "left_anti"))
+    missing_l = materialize(staged_lines.join(stored_l.select("order_item_id"), "order_item_id", "left_anti"))
     counts = {
         "shop_orders": (staged_orders.count() - missing_o.count(), missing_o.count()),
         "order_items": (staged_lines.count() - missing_l.count(), missing_l.count()),
@@ -246,8 +246,8 @@ def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, see
     Returns (file_name, rows) as read back from the written files.
     """
     out = out or work_path(spark, "sales-stage")
-    numbered = M.number_menu(read_table(spark, root, "menu_rows")).checkpoint(eager=True)
-    products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()).checkpoint(eager=True)
+    numbered = M.number_menu(read_table(spark, root, "menu_rows"))
+    products = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()))
     recipe = M.menu_to_recipe(numbered)
     orders, items = G.generate_sales(products, scaled_spec(products), seed)
     stages = {
@@ -277,11 +277,11 @@ def seed_database(spark: SparkSession, root: str, warehouse: str | None = None,
     warehouse = warehouse or work_path(spark, "warehouse")
     reset_database(spark, root, warehouse)
     menu = read_table(spark, root, "menu_rows")
-    numbered = M.number_menu(menu).checkpoint(eager=True)
+    numbered = M.number_menu(menu)
     products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
     orders, items = G.generate_sales(products, scaled_spec(products), seed)
-    orders = orders.checkpoint(eager=True)
-    items = items.checkpoint(eager=True)
+    orders = materialize(orders)
+    items = materialize(items)
     outcome = load_sales_batch(spark, warehouse, menu, orders, items, seed)
     log.info("sales load: %s", [tuple(r) for r in outcome.collect()])
     return _row_counts(spark, warehouse)

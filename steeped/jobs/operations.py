@@ -38,7 +38,7 @@ def take_until_target(spark: SparkSession, root: str, target: str = "5000.00") -
     )
     dated = orders.select("order_id", "order_date", "total_amount", F.to_date("order_date").alias("order_day"))
     kept = sequence.take_until_target(dated, ["order_day"], ["order_date", "order_id"], "total_amount", target)
-    return kept.select("order_id", "order_day", "running_before").orderBy("order_id")
+    return kept.select("order_id", "order_day", "running_before")
 
 
 TAKE_UNTIL_TARGET_SQL = """
@@ -55,7 +55,7 @@ def assign_dense_ids(spark: SparkSession, root: str, offset: int = 0) -> DataFra
     """Gap-free ids from ``offset + 1`` for orders by time, then id (undated orders last)."""
     orders = read_table(spark, root, "shop_orders").select("order_id", "order_date")
     numbered = sequence.assign_dense_ids(orders, ["order_date", "order_id"], offset=offset)
-    return numbered.select("order_id", "dense_id").orderBy("dense_id")
+    return numbered.select("order_id", "dense_id")
 
 
 ASSIGN_DENSE_IDS_SQL = """
@@ -72,7 +72,7 @@ def assign_daily_cashier(spark: SparkSession, root: str, seed: int = 42) -> Data
 
 
 def order_totals(spark: SparkSession, root: str) -> DataFrame:
-    return rollups.order_totals(read_table(spark, root, "order_items")).orderBy("order_id")
+    return rollups.order_totals(read_table(spark, root, "order_items"))
 
 
 def key_high_water_marks(spark: SparkSession, root: str) -> DataFrame:
@@ -87,7 +87,7 @@ def dedupe_order_items(spark: SparkSession, root: str, out: str | None = None) -
     """Write order lines with each stored copy collapsed to one row, to table root ``out``."""
     out = out or work_path(spark, "dedupe")
     write_table(distinct_lines(read_table(spark, root, "order_items")), out, "order_items")
-    return read_table(spark, out, "order_items").orderBy("order_item_id")
+    return read_table(spark, out, "order_items")
 
 
 DEDUPE_ORDER_ITEMS_SQL = "SELECT DISTINCT * FROM order_items ORDER BY order_item_id"

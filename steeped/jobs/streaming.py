@@ -55,7 +55,7 @@ def stream_order_ingest(
     accepted, rejected = I.split_ingested(variants, read_table(spark, history_root, "shop_orders"))
     accepted.write.mode("overwrite").parquet(f"{state}/accepted")
     rejected.write.mode("overwrite").parquet(f"{state}/quarantine")
-    return spark.read.schema(S.STAGED_ORDERS).parquet(f"{state}/accepted").orderBy("order_id")
+    return spark.read.schema(S.STAGED_ORDERS).parquet(f"{state}/accepted")
 
 
 def publish_ingested(spark: SparkSession, state: str, history_root: str) -> None:

@@ -5,7 +5,7 @@ that order into a single task.  These operators instead range-partition the
 rows on the ordering, so each partition (a *slice*) holds a contiguous run of
 the order and slices are balanced by sampling.  Per-slice counts or sums are a
 table with one row per slice (and group), small enough to prefix-sum with a
-window and join back.  The sliced rows are checkpointed to the shared
+window and join back.  The sliced rows are written as Parquet to the shared
 checkpoint folder first, so slice ids and in-slice positions are fixed even if
 an executor is lost and tasks re-run.
 """
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from steeped.functions.draws import keyed_draw
-from steeped.session import checkpoint_dir
+from steeped.session import materialize
 
 SLICE = "_slice"
 POSITION = "_pos"
@@ -37,7 +37,6 @@ def _sort_cols(order: Sequence[Column | str], nulls_last: bool) -> list[Column]:
 def _slices(df: DataFrame, order: Sequence[Column | str], nulls_last: bool, slices: int | None) -> DataFrame:
     """Rows range-partitioned on ``order``, sorted in each slice, tagged with slice id and position."""
     spark = df.sparkSession
-    checkpoint_dir(spark)
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_cols(order, nulls_last)
     tagged = (
@@ -46,7 +45,7 @@ def _slices(df: DataFrame, order: Sequence[Column | str], nulls_last: bool, slic
         .withColumn(SLICE, F.spark_partition_id())
         .withColumn(POSITION, F.monotonically_increasing_id())
     )
-    return tagged.checkpoint(eager=True)
+    return materialize(tagged, "slices")
 
 
 def assign_dense_ids(
@@ -56,21 +55,33 @@ def assign_dense_ids(
     id_col: str = "dense_id",
     nulls_last: bool = True,
     slices: int | None = None,
+    running: tuple[str, str] | None = None,
 ) -> DataFrame:
     """Number rows ``offset + 1, offset + 2, ...`` without gaps, following ``order``.
 
     The order should be total (end with a unique key) for the numbering to be
-    reproducible; ties are numbered in an arbitrary but fixed order.
+    reproducible; ties are numbered in an arbitrary but fixed order.  With
+    ``running=(column, out)``, ``out`` is also set to the sum of ``column``
+    over all earlier rows (for example, the first line id of each order).
     """
     sliced = _slices(df, order, nulls_last, slices)
-    counts = sliced.groupBy(SLICE).agg(F.count(F.lit(1)).alias("_n"), F.min(POSITION).alias("_first"))
+    aggs = [F.count(F.lit(1)).alias("_n"), F.min(POSITION).alias("_first")]
+    if running:
+        aggs.append(F.sum(running[0]).alias("_sum"))
+    counts = sliced.groupBy(SLICE).agg(*aggs)
     before = Window.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    starts = counts.select(
-        SLICE, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")
-    )
+    cols = [SLICE, "_first", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start")]
+    if running:
+        cols.append(F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_sum_start"))
+    starts = counts.select(*cols)
     numbered = sliced.join(F.broadcast(starts), SLICE).withColumn(
         id_col, (F.lit(offset) + F.col("_start") + (F.col(POSITION) - F.col("_first")) + F.lit(1)).cast("bigint")
     )
+    if running:
+        local = Window.partitionBy(SLICE).orderBy(POSITION).rowsBetween(Window.unboundedPreceding, -1)
+        numbered = numbered.withColumn(
+            running[1], (F.col("_sum_start") + F.coalesce(F.sum(running[0]).over(local), F.lit(0))).cast("bigint")
+        ).drop("_sum_start")
     return numbered.drop(SLICE, POSITION, "_first", "_start")
 
 

@@ -349,7 +349,6 @@ def price_deviation_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
             (F.col("unit_price_at_sale") - F.col("unit_price")).cast("decimal(11,2)").alias("difference"),
         )
         .dropDuplicates(["order_item_id"])
-        .orderBy("order_item_id")
     )
 
 
@@ -425,7 +424,6 @@ def first_last_sale_per_product(orders: DataFrame, lines: DataFrame) -> DataFram
             F.max("order_date").alias("last_sale"),
             F.count(F.lit(1)).alias("orders"),
         )
-        .orderBy("product_id")
     )
 
 
@@ -448,7 +446,6 @@ def product_sales_by_month(orders: DataFrame, lines: DataFrame) -> DataFrame:
             F.sum("quantity").cast("bigint").alias("units"),
             F.sum(_line_revenue()).cast(S.MONEY_SUM).alias("revenue"),
         )
-        .orderBy("year", "month", "product_id")
     )
 
 
@@ -572,7 +569,7 @@ def ingredient_usage_by_month(orders: DataFrame, lines: DataFrame, recipe: DataF
         "year",
         "month",
     )
-    return _usage(units, recipe, "year", "month").orderBy("year", "month", "ingredient_id")
+    return _usage(units, recipe, "year", "month")
 
 
 INGREDIENT_USAGE_BY_MONTH_SQL = """
@@ -738,7 +735,6 @@ def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
             "line_total",
             (F.col("total_amount") - F.col("line_total")).cast(S.MONEY_SUM).alias("difference"),
         )
-        .orderBy("order_id")
     )
 
 
@@ -754,7 +750,7 @@ WHERE o.total_amount <> coalesce(t.line_total, 0) ORDER BY 1
 
 def orders_without_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose id appears on no order line."""
-    return orders.join(lines.select("order_id"), "order_id", "left_anti").orderBy("order_id")
+    return orders.join(lines.select("order_id"), "order_id", "left_anti")
 
 
 ORDERS_WITHOUT_LINES_SQL = """
@@ -794,7 +790,6 @@ def late_staged_orders(staged: DataFrame, orders: DataFrame) -> DataFrame:
         staged.where(F.col("order_date").isNotNull() & (F.col("order_date") <= latest))
         .distinct()
         .withColumn("days_late", F.datediff(F.to_date(latest), F.to_date("order_date")).cast("int"))
-        .orderBy("order_id", "order_date", "total_amount")
     )
 
 

@@ -54,3 +54,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, label: str) -> str:
     """A new, unused folder path under the shared checkpoint folder."""
     return f"{checkpoint_dir(spark).rstrip('/')}/steeped-{label}-{uuid.uuid4().hex}"
+
+
+def materialize(df, label: str = "stage"):
+    """Write ``df`` as Parquet to a new folder under the checkpoint folder and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but stores columnar files
+    with size statistics, so later joins can see that a small result is small.
+    """
+    spark = df.sparkSession
+    path = work_path(spark, label)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

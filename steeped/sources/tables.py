@@ -84,13 +84,12 @@ def append_table(df: DataFrame, root: str, name: str) -> None:
 def replace_table(df: DataFrame, root: str, name: str) -> None:
     """Replace a table's rows with ``df``, even when ``df`` is computed from that table.
 
-    ``df`` is checkpointed to the shared checkpoint folder first, so the
-    overwrite never deletes files the new rows are still read from.
+    ``df`` is first written to the shared checkpoint folder, so the overwrite
+    never deletes files the new rows are still read from.
     """
-    from steeped.session import checkpoint_dir
+    from steeped.session import materialize
 
-    checkpoint_dir(df.sparkSession)
-    frozen = df.select(*S.TABLES[name].fieldNames()).checkpoint(eager=True)
+    frozen = materialize(df.select(*S.TABLES[name].fieldNames()), f"{name}-next")
     frozen.write.mode("overwrite").parquet(table_path(root, name))
 
 

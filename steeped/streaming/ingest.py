@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from steeped import schema as S
-from steeped.session import checkpoint_dir
+from steeped.session import checkpoint_dir, materialize
 
 BUCKET = "_bucket"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -47,11 +47,11 @@ def merge_changed_groups(changed: DataFrame, path: str, keys: Sequence[str], buc
     """Replace the rows of ``changed`` groups in the bucketed table at ``path``.
 
     Only the buckets holding a changed key are read and rewritten.  The new
-    bucket contents are checkpointed before the overwrite, so the write never
+    bucket contents are written aside before the overwrite, so the write never
     deletes files it still reads.
     """
     spark = changed.sparkSession
-    new = _bucketed(changed, keys, buckets).checkpoint(eager=True)
+    new = materialize(_bucketed(changed, keys, buckets), "changed")
     try:
         old = spark.read.parquet(path)
     except Exception:
@@ -59,7 +59,7 @@ def merge_changed_groups(changed: DataFrame, path: str, keys: Sequence[str], buc
     if old is not None:
         touched = new.select(BUCKET).distinct()
         kept = old.join(touched, BUCKET, "left_semi").join(new.select(*keys), list(keys), "left_anti")
-        new = kept.unionByName(new.select(*old.columns)).checkpoint(eager=True)
+        new = materialize(kept.unionByName(new.select(*old.columns)), "merged")
     (
         new.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

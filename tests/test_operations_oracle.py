@@ -13,12 +13,12 @@ from tests.oracle import assert_same
 
 CASES = [
     (J.pick_one_per_group, J.PICK_ONE_PER_GROUP_SQL, True),
-    (J.take_until_target, J.TAKE_UNTIL_TARGET_SQL, True),
-    (J.assign_dense_ids, J.ASSIGN_DENSE_IDS_SQL, True),
+    (J.take_until_target, J.TAKE_UNTIL_TARGET_SQL, False),
+    (J.assign_dense_ids, J.ASSIGN_DENSE_IDS_SQL, False),
     (J.assign_daily_cashier, L.ASSIGN_DAILY_CASHIER_SQL, False),
-    (J.order_totals, rollups.ORDER_TOTALS_SQL, True),
+    (J.order_totals, rollups.ORDER_TOTALS_SQL, False),
     (J.key_high_water_marks, rollups.KEY_HIGH_WATER_MARKS_SQL, False),
-    (J.dedupe_order_items, J.DEDUPE_ORDER_ITEMS_SQL, True),
+    (J.dedupe_order_items, J.DEDUPE_ORDER_ITEMS_SQL, False),
     (J.cascade_delete_orders, J.CASCADE_DELETE_ORDERS_SQL, False),
 ]
 

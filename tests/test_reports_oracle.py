@@ -28,22 +28,22 @@ CASES = [
     (J.top_products_by_revenue, R.TOP_PRODUCTS_BY_REVENUE_SQL, True),
     (J.top_ingredients, R.TOP_INGREDIENTS_SQL, True),
     (J.stock_after_sales, R.STOCK_AFTER_SALES_SQL, True),
-    (J.ingredient_usage_by_month, R.INGREDIENT_USAGE_BY_MONTH_SQL, True),
+    (J.ingredient_usage_by_month, R.INGREDIENT_USAGE_BY_MONTH_SQL, False),
     (J.modification_summary, R.MODIFICATION_SUMMARY_SQL, True),
     (J.cashier_performance, R.CASHIER_PERFORMANCE_SQL, True),
     (J.low_revenue_cashiers, R.LOW_REVENUE_CASHIERS_SQL, True),
     (J.cashier_revenue_by_month, R.CASHIER_REVENUE_BY_MONTH_SQL, True),
     (J.cashier_roster_check, R.CASHIER_ROSTER_CHECK_SQL, True),
-    (J.price_deviation_lines, R.PRICE_DEVIATION_LINES_SQL, True),
+    (J.price_deviation_lines, R.PRICE_DEVIATION_LINES_SQL, False),
     (J.unsold_products, R.UNSOLD_PRODUCTS_SQL, True),
     (J.products_without_recipe, R.PRODUCTS_WITHOUT_RECIPE_SQL, True),
     (J.duplicate_product_names, R.DUPLICATE_PRODUCT_NAMES_SQL, True),
-    (J.first_last_sale_per_product, R.FIRST_LAST_SALE_PER_PRODUCT_SQL, True),
-    (J.product_sales_by_month, R.PRODUCT_SALES_BY_MONTH_SQL, True),
-    (J.reconcile_order_totals, R.RECONCILE_ORDER_TOTALS_SQL, True),
-    (J.orders_without_lines, R.ORDERS_WITHOUT_LINES_SQL, True),
+    (J.first_last_sale_per_product, R.FIRST_LAST_SALE_PER_PRODUCT_SQL, False),
+    (J.product_sales_by_month, R.PRODUCT_SALES_BY_MONTH_SQL, False),
+    (J.reconcile_order_totals, R.RECONCILE_ORDER_TOTALS_SQL, False),
+    (J.orders_without_lines, R.ORDERS_WITHOUT_LINES_SQL, False),
     (J.order_size_distribution, R.ORDER_SIZE_DISTRIBUTION_SQL, True),
-    (J.late_staged_orders, R.LATE_STAGED_ORDERS_SQL, True),
+    (J.late_staged_orders, R.LATE_STAGED_ORDERS_SQL, False),
     (J.top_product_pairs, R.TOP_PRODUCT_PAIRS_SQL, True),
 ]
 

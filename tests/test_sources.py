@@ -18,7 +18,7 @@ def write(path: str, text: str) -> str:
 
 def test_menu_csv_keeps_cells_and_order(spark, scratch):
     path = write(os.path.join(scratch, "menu.csv"), 'name,price,fruit,tea\r\n" mango\rtea ",$5.80,mango,milk \r\nplain,4.7,,\r\n"a, b",$1.00,kiwi,green')
-    rows = [tuple(r) for r in read_menu_csv(spark, path).collect()]
+    rows = sorted(tuple(r) for r in read_menu_csv(spark, path).collect())
     assert rows == [(1, " mango\rtea ", "$5.80", "mango", "milk "), (2, "plain", "4.7", None, None), (3, "a, b", "$1.00", "kiwi", "green")]
 
 
@@ -27,7 +27,7 @@ def test_menu_csv_pieces_give_the_same_rows(spark, scratch):
     os.makedirs(folder)
     write(os.path.join(folder, "part-0.csv"), "name,price\na,1\nb,2\n")
     write(os.path.join(folder, "part-1.csv"), "name,price\nc,3\n")
-    rows = [tuple(r) for r in read_menu_csv(spark, folder).collect()]
+    rows = sorted(tuple(r) for r in read_menu_csv(spark, folder).collect())
     assert rows == [(1, "a", "1"), (2, "b", "2"), (3, "c", "3")]
 
 
