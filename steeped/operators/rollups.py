@@ -8,13 +8,29 @@ from pyspark.sql import functions as F
 from steeped import schema as S
 
 
+def lines_by_order(lines: DataFrame, *columns) -> DataFrame:
+    """Line columns hash-partitioned on order_id, once.
+
+    Collapsing copies (per order and line id), summing per order and joining
+    orders all cluster on order_id, so they reuse this one shuffle.
+    """
+    return lines.select("order_id", *columns).repartition("order_id")
+
+
+def line_totals_per_order(lines: DataFrame) -> DataFrame:
+    """Exact sum of quantity x sale price per order, each line id counted once."""
+    amounts = lines_by_order(lines, "order_item_id", (F.col("quantity") * F.col("unit_price_at_sale")).alias("_amount"))
+    per_line = amounts.groupBy("order_id", "order_item_id").agg(F.first("_amount").alias("_amount"))
+    return per_line.groupBy("order_id").agg(F.sum("_amount").alias("line_total"))
+
+
 def order_totals(lines: DataFrame) -> DataFrame:
-    """Order total per order id: exact sum of quantity times sale price over distinct lines."""
-    return (
-        lines.dropDuplicates(["order_item_id"])
-        .groupBy("order_id")
-        .agg(F.sum(F.col("quantity") * F.col("unit_price_at_sale")).cast(S.MONEY).alias("total_amount"))
-    )
+    """Order total per order id: exact sum of quantity times sale price over distinct lines.
+
+    Lines are shuffled once, on order_id; collapsing copies and summing per
+    order both reuse that partitioning.
+    """
+    return line_totals_per_order(lines).select("order_id", F.col("line_total").cast(S.MONEY).alias("total_amount"))
 
 
 ORDER_TOTALS_SQL = """

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from steeped import schema as S
 from steeped.functions import calendar as C
 from steeped.functions.text import strip_lower
+from steeped.operators.rollups import line_totals_per_order, lines_by_order
 
 # ---------------------------------------------------------------------------
 # Headline counts
@@ -412,10 +413,10 @@ def _dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
 def first_last_sale_per_product(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Earliest and latest sale and the number of distinct orders per product.
 
-    Lines are first reduced to distinct (product, order) pairs, so repeats and
-    a hot product shrink in the partial aggregate before the join on order id.
+    Lines are shuffled once on order_id and reduced there to distinct
+    (order, product) pairs; the join with orders reuses that partitioning.
     """
-    pairs = lines.select("product_id", "order_id").distinct()
+    pairs = lines_by_order(lines, "product_id").distinct()
     return (
         _dated_lines(pairs, orders)
         .groupBy("product_id")
@@ -719,11 +720,7 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 
 def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Orders whose stored total differs from the exact sum of their distinct lines."""
-    totals = (
-        distinct_lines(lines)
-        .groupBy("order_id")
-        .agg(F.sum(_line_revenue()).cast(S.MONEY_SUM).alias("line_total"))
-    )
+    totals = line_totals_per_order(lines).withColumn("line_total", F.col("line_total").cast(S.MONEY_SUM))
     return (
         orders.select("order_id", "total_amount")
         .join(totals, "order_id", "left")
@@ -761,9 +758,8 @@ WHERE NOT EXISTS (SELECT 1 FROM order_items oi WHERE oi.order_id = o.order_id) O
 
 def order_size_distribution(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """How many orders have each number of distinct lines (0 for none)."""
-    sizes = lines.select("order_id", "order_item_id").distinct().groupBy("order_id").agg(
-        F.count(F.lit(1)).alias("line_count")
-    )
+    ids = lines_by_order(lines, "order_item_id").distinct()
+    sizes = ids.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_count"))
     return (
         orders.select("order_id")
         .join(sizes, "order_id", "left")

@@ -29,15 +29,16 @@ def _shape(struct) -> list[tuple[str, str]]:
 def read_table(spark: SparkSession, root: str, name: str, declared=None) -> DataFrame:
     """Scan a stored table with its declared schema, every stored row once per copy.
 
-    The Parquet footer is compared with the declared columns and types first;
-    any difference raises ``SchemaMismatch``.
+    The stored schema (one Parquet footer) is compared with the declared
+    columns and types; any difference raises ``SchemaMismatch``.  The files
+    are listed once: the checked read is the one returned.
     """
     declared = declared if declared is not None else S.TABLES[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path).schema
-    if _shape(stored) != _shape(declared):
-        raise SchemaMismatch(f"{path}: stored {_shape(stored)} != declared {_shape(declared)}")
-    return spark.read.schema(declared).parquet(path)
+    stored = spark.read.parquet(path)
+    if _shape(stored.schema) != _shape(declared):
+        raise SchemaMismatch(f"{path}: stored {_shape(stored.schema)} != declared {_shape(declared)}")
+    return stored
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
