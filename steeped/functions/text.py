@@ -30,11 +30,11 @@ def strip_lower(col: Column | str) -> Column:
     return F.lower(strip(col))
 
 
-def canonical_tea(col: Column | str) -> Column:
+def canonical_tea(col: Column | str, synonyms: dict[str, str] | None = None) -> Column:
     """Strip and lower-case, then map short tea names to full ones; others pass through."""
     value = strip_lower(col)
     out = value
-    for short, full in TEA_SYNONYMS.items():
+    for short, full in (TEA_SYNONYMS if synonyms is None else synonyms).items():
         out = F.when(value == F.lit(short), F.lit(full)).otherwise(out)
     return out
 

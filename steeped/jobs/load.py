@@ -29,7 +29,7 @@ from steeped.sources.tables import (
     read_table,
     read_tables,
     replace_table,
-    truncate_tables,
+    drop_tables,
     write_table,
 )
 
@@ -85,7 +85,7 @@ def reset_database(spark: SparkSession, root: str, warehouse: str | None = None)
     the job still ends normally.  Returns the row count of each model table.
     """
     warehouse = warehouse or work_path(spark, "warehouse")
-    truncate_tables(spark, warehouse, [n for n in S.MODEL_TABLES])
+    drop_tables(spark, warehouse, [n for n in S.MODEL_TABLES])
     create_tables(spark, warehouse)
     report = load_base_data(spark, root, warehouse)
     failed = report.where(F.col("violations") > 0).collect()

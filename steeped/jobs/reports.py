@@ -164,3 +164,13 @@ def late_staged_orders(spark: SparkSession, root: str) -> DataFrame:
 
 def top_product_pairs(spark: SparkSession, root: str) -> DataFrame:
     return R.top_product_pairs(_t(spark, root, "order_items"))
+
+
+def order_details(spark: SparkSession, root: str) -> DataFrame:
+    return R.order_details(
+        _t(spark, root, "shop_orders"),
+        _t(spark, root, "employees"),
+        _t(spark, root, "order_items"),
+        _t(spark, root, "products"),
+        _t(spark, root, "modifications"),
+    )

@@ -42,9 +42,13 @@ def normalize_headers(menu: DataFrame) -> DataFrame:
     return out
 
 
-def canonicalize(menu: DataFrame, column: str = "tea") -> DataFrame:
-    """The tea column stripped, lower-cased and mapped to full tea names; NULL stays NULL."""
-    return menu.select("source_pos", canonical_tea(column).alias(column))
+def canonicalize(menu: DataFrame, column: str = "tea", synonyms: dict[str, str] | None = None) -> DataFrame:
+    """A cell column stripped, lower-cased and mapped through whole-value ``synonyms``.
+
+    The default synonyms map short tea names to full ones; other values pass
+    through and NULL stays NULL.
+    """
+    return menu.select("source_pos", canonical_tea(column, synonyms).alias(column))
 
 
 def number_menu(menu: DataFrame) -> DataFrame:

@@ -825,3 +825,61 @@ SELECT x.product_id AS product_a, y.product_id AS product_b, count(*) AS orders
 FROM b x JOIN b y ON x.order_id = y.order_id AND x.product_id < y.product_id
 GROUP BY 1, 2 ORDER BY orders DESC, product_a, product_b LIMIT 20
 """
+
+
+# ---------------------------------------------------------------------------
+# Order details
+# ---------------------------------------------------------------------------
+
+
+def order_details(
+    orders: DataFrame, employees: DataFrame, lines: DataFrame, products: DataFrame, modifications: DataFrame
+) -> DataFrame:
+    """Each order with its employee, its lines with their products, and the lines' modifications.
+
+    One row per order, line and modification: an order without lines has one
+    row with empty line fields, a line without modifications one row with
+    empty modification fields.  The result is a chain of left joins on keys,
+    kept flat rather than nested so that no order or line is gathered into one
+    value, however many lines it has.
+    """
+    staff = employees.select("employee_id", F.col("name").alias("employee_name"), "role")
+    items = lines.join(products.select("product_id", "product_name"), "product_id", "left")
+    mods = modifications.select(
+        "order_item_id", "modification_id", "ingredient_id", "modification_type", "quantity_change", "price_change"
+    )
+    return (
+        orders.join(staff, "employee_id", "left")
+        .join(items, "order_id", "left")
+        .join(mods, "order_item_id", "left")
+        .select(
+            "order_id",
+            "order_date",
+            "total_amount",
+            "employee_id",
+            "employee_name",
+            "role",
+            "order_item_id",
+            "product_id",
+            "product_name",
+            "quantity",
+            "unit_price_at_sale",
+            "modification_id",
+            "ingredient_id",
+            "modification_type",
+            "quantity_change",
+            "price_change",
+        )
+    )
+
+
+ORDER_DETAILS_SQL = """
+SELECT o.order_id, o.order_date, o.total_amount, o.employee_id, e.name AS employee_name, e.role,
+       l.order_item_id, l.product_id, p.product_name, l.quantity, l.unit_price_at_sale,
+       m.modification_id, m.ingredient_id, m.modification_type, m.quantity_change, m.price_change
+FROM shop_orders o
+LEFT JOIN employees e ON e.employee_id = o.employee_id
+LEFT JOIN order_items l ON l.order_id = o.order_id
+LEFT JOIN products p ON p.product_id = l.product_id
+LEFT JOIN modifications m ON m.order_item_id = l.order_item_id
+"""

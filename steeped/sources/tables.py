@@ -67,11 +67,12 @@ def create_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S
     return created
 
 
-def truncate_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S.MODEL_TABLES)) -> None:
+def drop_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S.MODEL_TABLES)) -> None:
     """Drop the named tables' rows by overwriting each with an empty typed table.
 
-    Folders are kept; Spark's overwrite replaces their files.  Together with
-    ``create_tables`` this is the drop-and-create of a schema reset.
+    The library deletes no folders: Spark's overwrite replaces the table's
+    files.  Together with ``create_tables`` this is the drop-and-create of a
+    schema reset.
     """
     for name in names:
         empty_table(spark, name).write.mode("overwrite").parquet(table_path(root, name))

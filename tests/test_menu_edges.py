@@ -86,3 +86,13 @@ def test_upsert_preview_actions(spark):
     raw = menu(spark, [(1, "a", "1.00", None, None), (2, "B", "2.00", None, None), (3, "c", "bad", None, None), (4, "d", "4", None, None)])
     preview = M.upsert_preview(products, M.product_batch(M.number_menu(raw)))
     assert [(r.product_id, r.action) for r in preview.collect()] == [(1, "unchanged"), (2, "update"), (4, "insert"), (9, "kept")]
+
+
+def test_numeric_range_sql_agrees_on_dirty_prices(spark, scratch):
+    from steeped.jobs import checks as CJ
+    from tests.oracle import assert_same
+
+    prices = ["$100000000.00", "99999999.994", "99999999.995", "abc", "123456789012345678901234567890", " $-100000000 ", None, "1.5"]
+    raw = spark.createDataFrame([(i + 1, "x", p, None, None) for i, p in enumerate(prices)], S.MENU_ROWS)
+    raw.coalesce(1).write.parquet(f"{scratch}/menu_rows.parquet")
+    assert_same(CJ.check_numeric_range(spark, scratch), scratch, K.CHECK_NUMERIC_RANGE_SQL, ordered=True)

@@ -45,6 +45,7 @@ CASES = [
     (J.order_size_distribution, R.ORDER_SIZE_DISTRIBUTION_SQL, True),
     (J.late_staged_orders, R.LATE_STAGED_ORDERS_SQL, False),
     (J.top_product_pairs, R.TOP_PRODUCT_PAIRS_SQL, True),
+    (J.order_details, R.ORDER_DETAILS_SQL, False),
 ]
 
 
