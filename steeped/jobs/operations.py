@@ -108,7 +108,7 @@ def append_staged_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "order_items")
 
 
-def append_rows_checked(spark: SparkSession, root: str, batch: DataFrame, table: str, keys) -> None:
+def append_rows(spark: SparkSession, root: str, batch: DataFrame, table: str, keys) -> None:
     """Append ``batch`` to ``table`` under ``root``; raise ``BatchRejected`` before writing on a bad key."""
     problems = key_problems(batch, keys, read_table(spark, root, table))
     if problems:
