@@ -798,19 +798,41 @@ WHERE s.order_date IS NOT NULL AND s.order_date <= m.latest ORDER BY 1, 2, 3
 """
 
 
-def top_product_pairs(lines: DataFrame, k: int = 20) -> DataFrame:
+# Distinct products in one order above which its pairs are split over several tasks.
+HOT_BASKET = 2000
+
+
+def top_product_pairs(lines: DataFrame, k: int = 20, hot_basket: int = HOT_BASKET) -> DataFrame:
     """The k pairs of different products bought together in the most orders.
 
-    Each order's distinct products are joined with themselves on the order id
-    (product_a < product_b).  The pair counts are partial-aggregated before
-    their shuffle; adaptive execution splits an order whose lines skew a join
-    partition.
+    Lines are shuffled once on order_id and reduced to each order's distinct
+    products.  Each order's products are then paired on the order id
+    (product_a < product_b).  An order with more than ``hot_basket`` distinct
+    products is split: its ``product_a`` side into ``s`` hashed parts and its
+    ``product_b`` side copied to each part, so its pairs are formed in ``s``
+    tasks of bounded size instead of one.  Pair counts are partial-aggregated
+    before their shuffle.
     """
-    basket = lines.select("order_id", "product_id").distinct()
-    a = basket.select("order_id", F.col("product_id").alias("product_a"))
-    b = basket.select("order_id", F.col("product_id").alias("product_b"))
+    # Filtering NULL keys up front keeps every branch's plan identical, so the
+    # one shuffle of lines is reused by all of them.
+    keyed = lines.where(F.col("order_id").isNotNull() & F.col("product_id").isNotNull())
+    basket = lines_by_order(keyed, "product_id").distinct()
+    sizes = basket.groupBy("order_id").agg(F.count(F.lit(1)).alias("_size"))
+    sized = basket.join(sizes, "order_id").withColumn(
+        "_parts", F.greatest(F.lit(1), F.ceil(F.col("_size") / F.lit(hot_basket))).cast("int")
+    )
+    a = sized.select(
+        "order_id",
+        F.col("product_id").alias("product_a"),
+        F.pmod(F.xxhash64("product_id"), F.col("_parts")).cast("int").alias("_part"),
+    )
+    b = sized.select(
+        "order_id",
+        F.col("product_id").alias("product_b"),
+        F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
+    )
     return (
-        a.join(b, "order_id")
+        a.join(b, ["order_id", "_part"])
         .where(F.col("product_a") < F.col("product_b"))
         .groupBy("product_a", "product_b")
         .agg(F.count(F.lit(1)).alias("orders"))

@@ -177,3 +177,23 @@ def test_pick_one_per_group_is_reproducible(spark):
     b = rows(sequence.pick_one_per_group(df.repartition(9), ["g"], "k", seed=5).orderBy("g"))
     c = rows(sequence.pick_one_per_group(df, ["g"], "k", seed=6).orderBy("g"))
     assert a == b and a != c and all(k % 7 == g for g, k in a)
+
+
+def test_pairs_of_a_hot_order_are_counted_exactly(spark):
+    from itertools import combinations
+
+    # One invented order holds 60 distinct products (split in parts of 7); small orders share a few of them.
+    rows = [(i, 1, p, 1, D("1.00")) for i, p in enumerate(range(1, 61))]
+    rows += [(1000 + i, 2 + i % 5, 1 + (i * 7) % 13, 1, D("1.00")) for i in range(40)]
+    lines = spark.createDataFrame(rows, S.ORDER_ITEMS)
+    baskets: dict[int, set[int]] = {}
+    for _, o, p, _, _ in rows:
+        baskets.setdefault(o, set()).add(p)
+    counts: dict[tuple[int, int], int] = {}
+    for products in baskets.values():
+        for pair in combinations(sorted(products), 2):
+            counts[pair] = counts.get(pair, 0) + 1
+    expected = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))[:25]
+    got = [((r.product_a, r.product_b), r.orders) for r in R.top_product_pairs(lines, k=25, hot_basket=7).collect()]
+    assert got == expected
+    assert R.top_product_pairs(lines, k=10**6, hot_basket=7).count() == len(counts)
