@@ -174,3 +174,11 @@ def order_details(spark: SparkSession, root: str) -> DataFrame:
         _t(spark, root, "products"),
         _t(spark, root, "modifications"),
     )
+
+
+def basket_size_by_weekday(spark: SparkSession, root: str) -> DataFrame:
+    return R.basket_size_by_weekday(_t(spark, root, "shop_orders"), _t(spark, root, "order_items"))
+
+
+def modification_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
+    return R.modification_rate_by_product(_t(spark, root, "order_items"), _t(spark, root, "modifications"))

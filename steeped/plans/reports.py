@@ -905,3 +905,74 @@ LEFT JOIN order_items l ON l.order_id = o.order_id
 LEFT JOIN products p ON p.product_id = l.product_id
 LEFT JOIN modifications m ON m.order_item_id = l.order_item_id
 """
+
+
+# ---------------------------------------------------------------------------
+# Baskets and customisation
+# ---------------------------------------------------------------------------
+
+
+def basket_size_by_weekday(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Mean distinct lines and units per order, by ISO weekday of the order date.
+
+    Each line id counts once; orders without lines count as empty baskets.
+    Lines are collapsed per order on one order_id shuffle, then joined to the
+    dated orders.
+    """
+    per_line = lines_by_order(lines, "order_item_id", "quantity").groupBy("order_id", "order_item_id").agg(
+        F.first("quantity").alias("quantity")
+    )
+    per_order = per_line.groupBy("order_id").agg(
+        F.count(F.lit(1)).alias("_lines"), F.coalesce(F.sum("quantity"), F.lit(0)).alias("_units")
+    )
+    dated = _dated(orders).select("order_id", C.iso_dow("order_date").alias("iso_dow"))
+    return (
+        dated.join(per_order, "order_id", "left")
+        .groupBy("iso_dow")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            (F.sum(F.coalesce("_lines", F.lit(0))).cast("double") / F.count(F.lit(1))).alias("avg_lines"),
+            (F.sum(F.coalesce("_units", F.lit(0))).cast("double") / F.count(F.lit(1))).alias("avg_units"),
+        )
+        .orderBy("iso_dow")
+    )
+
+
+BASKET_SIZE_BY_WEEKDAY_SQL = """
+WITH l AS (SELECT DISTINCT order_id, order_item_id, quantity FROM order_items),
+p AS (SELECT order_id, count(*) AS n, coalesce(sum(quantity), 0) AS u FROM l GROUP BY 1)
+SELECT CAST(isodow(o.order_date) AS INTEGER) AS iso_dow, count(*) AS orders,
+       CAST(sum(coalesce(p.n, 0)) AS DOUBLE) / count(*) AS avg_lines,
+       CAST(sum(coalesce(p.u, 0)) AS DOUBLE) / count(*) AS avg_units
+FROM shop_orders o LEFT JOIN p ON p.order_id = o.order_id
+WHERE o.order_date IS NOT NULL GROUP BY 1 ORDER BY 1
+"""
+
+
+def modification_rate_by_product(lines: DataFrame, modifications: DataFrame) -> DataFrame:
+    """Per product: distinct lines, lines with at least one modification, and their share.
+
+    Modifications are first reduced to the distinct line ids they touch, so a
+    line with many changes counts once and the join stays one row per line.
+    """
+    modified = modifications.select("order_item_id").distinct().withColumn("_modified", F.lit(1))
+    per_line = lines.select("order_item_id", "product_id").distinct()
+    return (
+        per_line.join(modified, "order_item_id", "left")
+        .groupBy("product_id")
+        .agg(
+            F.count(F.lit(1)).alias("lines"),
+            F.count("_modified").alias("modified_lines"),
+        )
+        .withColumn("modified_share", F.col("modified_lines").cast("double") / F.col("lines"))
+        .orderBy("product_id")
+    )
+
+
+MODIFICATION_RATE_BY_PRODUCT_SQL = """
+WITH l AS (SELECT DISTINCT order_item_id, product_id FROM order_items),
+m AS (SELECT DISTINCT order_item_id FROM modifications)
+SELECT l.product_id, count(*) AS lines, count(m.order_item_id) AS modified_lines,
+       CAST(count(m.order_item_id) AS DOUBLE) / count(*) AS modified_share
+FROM l LEFT JOIN m ON m.order_item_id = l.order_item_id GROUP BY 1 ORDER BY 1
+"""

@@ -46,6 +46,8 @@ CASES = [
     (J.late_staged_orders, R.LATE_STAGED_ORDERS_SQL, False),
     (J.top_product_pairs, R.TOP_PRODUCT_PAIRS_SQL, True),
     (J.order_details, R.ORDER_DETAILS_SQL, False),
+    (J.basket_size_by_weekday, R.BASKET_SIZE_BY_WEEKDAY_SQL, True),
+    (J.modification_rate_by_product, R.MODIFICATION_RATE_BY_PRODUCT_SQL, True),
 ]
 
 
