@@ -46,26 +46,32 @@ def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
 def merge_changed_groups(changed: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
     """Replace the rows of ``changed`` groups in the bucketed table at ``path``.
 
-    Only the buckets holding a changed key are read and rewritten.  The new
-    bucket contents are written aside before the overwrite, so the write never
+    Only the buckets holding a changed key are read and rewritten.  The
+    micro-batch is persisted while it is used twice, and the new bucket
+    contents are written aside before the overwrite, so the write never
     deletes files it still reads.
     """
     spark = changed.sparkSession
-    new = materialize(_bucketed(changed, keys, buckets), "changed")
+    new = _bucketed(changed, keys, buckets).persist()
     try:
-        old = spark.read.parquet(path)
-    except Exception:
-        old = None
-    if old is not None:
-        touched = new.select(BUCKET).distinct()
-        kept = old.join(touched, BUCKET, "left_semi").join(new.select(*keys), list(keys), "left_anti")
-        new = materialize(kept.unionByName(new.select(*old.columns)), "merged")
-    (
-        new.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
+        try:
+            old = spark.read.parquet(path)
+        except Exception:
+            old = None
+        if old is not None:
+            touched = new.select(BUCKET).distinct()
+            kept = old.join(touched, BUCKET, "left_semi").join(new.select(*keys), list(keys), "left_anti")
+            merged = materialize(kept.unionByName(new.select(*old.columns)), "merged")
+        else:
+            merged = new
+        (
+            merged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BUCKET)
+            .parquet(path)
+        )
+    finally:
+        new.unpersist()
 
 
 def run_to_end(
