@@ -68,3 +68,15 @@ def test_read_table_checks_declared_schema(spark, scratch):
     frames(spark)["products"].withColumnRenamed("unit_price", "price").write.parquet(f"{root}/products.parquet", mode="overwrite")
     with pytest.raises(SchemaMismatch):
         read_table(spark, root, "products")
+
+
+def test_stage_csv_keeps_strings_untrimmed(spark, scratch):
+    from steeped import schema as S
+    from decimal import Decimal
+
+    # Invented product names with outer spaces, a comma, a quote and a tab.
+    rows = [(1, "  spaced  ", Decimal("1.00")), (2, 'say "hi", ok', Decimal("2.50")), (3, "\ttab", Decimal("0.10"))]
+    df = spark.createDataFrame(rows, S.PRODUCTS)
+    write_stage_csv(df, os.path.join(scratch, "p"))
+    back = sorted(tuple(r) for r in read_csv_text(spark, os.path.join(scratch, "p"), df.columns).collect())
+    assert back == [("1", "  spaced  ", "1.00"), ("2", 'say "hi", ok', "2.50"), ("3", "\ttab", "0.10")]
