@@ -143,3 +143,21 @@ def test_quarantine_of_staged_orders(spark):
     orders = spark.createDataFrame(ROWS["shop_orders"], S.SHOP_ORDERS)
     got = sorted((r.order_id, r.copies, r.reason) for r in L.quarantine_orders(staged, orders).collect())
     assert got == [(1, 1, "id_exists"), (7, 2, None), (8, 1, "conflicting_id"), (8, 1, "conflicting_id"), (9, 1, "null_field")]
+
+
+def test_repeating_merges_and_loads_changes_nothing(spark, scratch):
+    from steeped.operators import merges
+
+    wh = write_root(spark, os.path.join(scratch, "wh"))
+    orders, lines = batch(spark, GOOD_ORDERS, GOOD_LINES)
+    first = J.load_sales_batch(spark, wh, menu(spark, GOOD_MENU), orders, lines).collect()
+    assert all(r.batch_accepted for r in first)
+    state = {n: sorted(map(tuple, read_table(spark, wh, n).collect()), key=repr) for n in S.MODEL_TABLES}
+    again = J.load_sales_batch(spark, wh, menu(spark, GOOD_MENU), orders, lines).collect()
+    assert all(not r.batch_accepted for r in again)
+    assert state == {n: sorted(map(tuple, read_table(spark, wh, n).collect()), key=repr) for n in S.MODEL_TABLES}
+    products = read_table(spark, wh, "products")
+    upserted = merges.upsert(products, products, ["product_id"])
+    assert sorted(map(tuple, upserted.collect())) == sorted(map(tuple, products.collect()))
+    recipes = read_table(spark, wh, "product_recipe")
+    assert merges.insert_missing(recipes, recipes, ["product_id", "ingredient_id"]).count() == recipes.count()
