@@ -73,11 +73,18 @@ def _cleaned(numbered: DataFrame, price) -> DataFrame:
     )
 
 
+def _price_or_fail() -> F.Column:
+    """The raw price cell, or an error naming the line when it is not a plain decimal number."""
+    failure = F.raise_error(
+        F.concat(F.lit("unparseable menu price at source_pos "), F.col("source_pos").cast("string"))
+    )
+    return F.when(price_is_plain("unit_price"), F.col("unit_price")).otherwise(failure)
+
+
 def clean_numbered(numbered: DataFrame) -> DataFrame:
     """Clean an already numbered menu; any unparseable price fails the whole job."""
-    bad = F.raise_error(F.concat(F.lit("unparseable menu price at source_pos "), F.col("source_pos").cast("string")))
-    price = F.when(price_is_plain("unit_price"), price_exact("unit_price").cast(S.MONEY)).otherwise(bad)
-    return _cleaned(numbered, price)
+    checked = numbered.withColumn("unit_price", _price_or_fail())
+    return _cleaned(checked, price_exact("unit_price").cast(S.MONEY))
 
 
 def clean_menu(menu: DataFrame) -> DataFrame:
@@ -87,11 +94,8 @@ def clean_menu(menu: DataFrame) -> DataFrame:
     decimal number (rounded half up to cents); any other price, NULL or empty
     fails the job before a row is returned.  Repeated names stay separate.
     """
-    normalized = normalize_headers(menu)
-    bad = F.raise_error(F.concat(F.lit("unparseable menu price at source_pos "), F.col("source_pos").cast("string")))
-    checked = normalized.withColumn(
-        "unit_price", F.when(price_is_plain("unit_price"), F.col("unit_price")).otherwise(bad)
-    )
+    # Prices are checked before numbering, so a bad price fails the job at once.
+    checked = normalize_headers(menu).withColumn("unit_price", _price_or_fail())
     numbered = assign_dense_ids(checked, ["source_pos"], id_col="product_id")
     return clean_numbered(numbered).select(*S.PRODUCTS.fieldNames(), "fruit", "tea").orderBy("product_id")
 
