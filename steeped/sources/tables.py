@@ -26,19 +26,28 @@ def _shape(struct) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in struct.fields]
 
 
+# Table versions whose stored schema was already checked: (path, its data files).
+# Every write creates new file names, so a rewritten table is checked again.
+_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+
+
 def read_table(spark: SparkSession, root: str, name: str, declared=None) -> DataFrame:
     """Scan a stored table with its declared schema, every stored row once per copy.
 
     The stored schema (one Parquet footer) is compared with the declared
-    columns and types; any difference raises ``SchemaMismatch``.  The files
-    are listed once: the checked read is the one returned.
+    columns and types; any difference raises ``SchemaMismatch``.  The check
+    runs once per version of the table's files.
     """
     declared = declared if declared is not None else S.TABLES[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path)
-    if _shape(stored.schema) != _shape(declared):
-        raise SchemaMismatch(f"{path}: stored {_shape(stored.schema)} != declared {_shape(declared)}")
-    return stored
+    df = spark.read.schema(declared).parquet(path)
+    version = (path, tuple(sorted(df.inputFiles())))
+    if version not in _CHECKED:
+        stored = spark.read.parquet(path).schema
+        if _shape(stored) != _shape(declared):
+            raise SchemaMismatch(f"{path}: stored {_shape(stored)} != declared {_shape(declared)}")
+        _CHECKED.add(version)
+    return df
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
