@@ -51,3 +51,24 @@ def test_fact_is_aggregated_before_the_recipe_join(spark, root):
 def test_checks_use_no_python(spark, root):
     for job in (CJ.check_not_null, CJ.check_foreign_keys, CJ.check_primary_key):
         assert "Python" not in plan(job(spark, root))
+
+
+def _read_only_jobs():
+    from steeped.jobs import forecast as FJ
+    from steeped.jobs import generate as GJ
+    from steeped.jobs import menu as MJ
+
+    jobs = [getattr(RJ, n) for n in dir(RJ) if not n.startswith("_") and n not in ("DataFrame", "SparkSession", "read_table")]
+    jobs += [CJ.check_not_null, CJ.check_primary_key, CJ.check_foreign_keys, CJ.check_enum, CJ.check_numeric_range]
+    jobs += [MJ.normalize_menu_headers, MJ.canonicalize_tea, MJ.clean_menu, MJ.menu_to_recipe, MJ.resolve_ingredients]
+    jobs += [MJ.insert_missing_recipes, MJ.menu_upsert_preview]
+    jobs += [FJ.forecast_daily_orders, FJ.forecast_ingredient_demand, FJ.ingredient_usage_with_modifications]
+    jobs += [GJ.plan_order_volume, GJ.daily_quota, GJ.expand_orders, GJ.sample_order_lines, GJ.peak_day_orders]
+    return [j for j in jobs if callable(j)]
+
+
+@pytest.mark.parametrize("job", _read_only_jobs(), ids=lambda j: j.__name__)
+def test_no_cross_joins_and_no_python(spark, root, job):
+    text = plan(job(spark, root))
+    for bad in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
+        assert bad not in text, bad
