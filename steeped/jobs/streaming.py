@@ -20,8 +20,8 @@ def stream_hourly_revenue(
 ) -> DataFrame:
     """Orders and revenue per date and hour over every staged order file landed so far."""
     stream = I.read_landing(spark, landing, S.STAGED_ORDERS, files_per_batch)
-    I.run_to_end(spark, I.hourly_revenue(stream), f"{state}/result", I.HOURLY_KEYS, f"{state}/checkpoint")
-    return I.read_result(spark, f"{state}/result", I.HOURLY_COLUMNS).orderBy(*I.HOURLY_KEYS)
+    I.run_to_end(spark, I.hourly_revenue(stream), f"{state}/result", f"{state}/checkpoint")
+    return I.read_result(spark, f"{state}/result", I.HOURLY_KEYS, I.HOURLY_COLUMNS).orderBy(*I.HOURLY_KEYS)
 
 
 def stream_units_by_product(
@@ -29,8 +29,8 @@ def stream_units_by_product(
 ) -> DataFrame:
     """Units and revenue per product over every staged line file landed so far."""
     stream = I.read_landing(spark, landing, S.STAGED_ORDER_ITEMS, files_per_batch)
-    I.run_to_end(spark, I.units_by_product(stream), f"{state}/result", I.UNITS_KEYS, f"{state}/checkpoint")
-    return I.read_result(spark, f"{state}/result", I.UNITS_COLUMNS).orderBy(*I.UNITS_KEYS)
+    I.run_to_end(spark, I.units_by_product(stream), f"{state}/result", f"{state}/checkpoint")
+    return I.read_result(spark, f"{state}/result", I.UNITS_KEYS, I.UNITS_COLUMNS).orderBy(*I.UNITS_KEYS)
 
 
 def stream_order_ingest(
@@ -50,8 +50,8 @@ def stream_order_ingest(
     wrong or repeated row behind.
     """
     stream = I.read_landing(spark, landing, S.STAGED_ORDERS, files_per_batch)
-    I.run_to_end(spark, I.order_variants(stream), f"{state}/versions", I.VARIANT_KEYS, f"{state}/checkpoint")
-    variants = I.read_result(spark, f"{state}/versions", I.VARIANT_COLUMNS)
+    I.run_to_end(spark, I.order_variants(stream), f"{state}/versions", f"{state}/checkpoint")
+    variants = I.read_result(spark, f"{state}/versions", I.VARIANT_KEYS, I.VARIANT_COLUMNS)
     accepted, rejected = I.split_ingested(variants, read_table(spark, history_root, "shop_orders"))
     accepted.write.mode("overwrite").parquet(f"{state}/accepted")
     rejected.write.mode("overwrite").parquet(f"{state}/quarantine")

@@ -8,26 +8,26 @@ deduplication and aggregate state therefore grow with the distinct keys, which
 the RocksDB state store keeps on local disk and checkpoints to shared storage.
 
 Results are written per micro-batch with ``foreachBatch`` in update mode: the
-changed groups, carrying their full new values, replace their old rows in a
-result table hash-bucketed on the group key, using dynamic partition
-overwrite, so a batch rewrites only the buckets it touched.  Replaying a batch
-after a restart writes the same values again, and the streaming checkpoint
-makes each landed row count exactly once, so a restart neither loses nor
-repeats rows.
+changed groups, carrying their full new values, are written as the partition
+of that batch id in a result log, with dynamic partition overwrite.  A batch
+replayed after a restart overwrites its own partition with the same rows, and
+the streaming checkpoint makes each landed row count exactly once, so a
+restart neither loses nor repeats rows.  Writing costs the size of the batch,
+not of the result; reading takes each group's row from its latest batch.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from steeped import schema as S
-from steeped.session import checkpoint_dir, materialize
+from steeped.session import checkpoint_dir
 
-BUCKET = "_bucket"
+EPOCH = "_batch"
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
@@ -39,51 +39,24 @@ def read_landing(spark: SparkSession, folder: str, schema: T.StructType, files_p
     return reader.parquet(folder)
 
 
-def _bucketed(df: DataFrame, keys: Sequence[str], buckets: int) -> DataFrame:
-    return df.withColumn(BUCKET, F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int"))
-
-
-def merge_changed_groups(changed: DataFrame, path: str, keys: Sequence[str], buckets: int) -> None:
-    """Replace the rows of ``changed`` groups in the bucketed table at ``path``.
-
-    Only the buckets holding a changed key are read and rewritten.  The
-    micro-batch is persisted while it is used twice, and the new bucket
-    contents are written aside before the overwrite, so the write never
-    deletes files it still reads.
-    """
-    spark = changed.sparkSession
-    new = _bucketed(changed, keys, buckets).persist()
-    try:
-        try:
-            old = spark.read.parquet(path)
-        except Exception:
-            old = None
-        if old is not None:
-            touched = new.select(BUCKET).distinct()
-            kept = old.join(touched, BUCKET, "left_semi").join(new.select(*keys), list(keys), "left_anti")
-            merged = materialize(kept.unionByName(new.select(*old.columns)), "merged")
-        else:
-            merged = new
-        (
-            merged.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BUCKET)
-            .parquet(path)
-        )
-    finally:
-        new.unpersist()
+def write_batch(changed: DataFrame, out: str, epoch: int) -> None:
+    """Write the changed groups of micro-batch ``epoch`` as its own partition of the result log."""
+    (
+        changed.withColumn(EPOCH, F.lit(epoch).cast("bigint"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(EPOCH)
+        .parquet(out)
+    )
 
 
 def run_to_end(
     spark: SparkSession,
     aggregated: DataFrame,
     out: str,
-    keys: Sequence[str],
     checkpoint: str | None = None,
-    buckets: int = 64,
-    on_batch: Callable[[DataFrame, int], None] | None = None,
 ) -> None:
-    """Process everything that has landed (``availableNow``), merging changed groups into ``out``.
+    """Process everything that has landed (``availableNow``), logging changed groups under ``out``.
 
     ``checkpoint`` defaults to a folder next to ``out``; running again with the
     same folders resumes where the last run stopped.
@@ -91,15 +64,9 @@ def run_to_end(
     checkpoint_dir(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-
-    def merge(batch: DataFrame, epoch: int) -> None:
-        merge_changed_groups(batch, out, keys, buckets)
-        if on_batch is not None:
-            on_batch(batch, epoch)
-
     query = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(merge)
+        .foreachBatch(lambda batch, epoch: write_batch(batch, out, epoch))
         .option("checkpointLocation", checkpoint or f"{out.rstrip('/')}_checkpoint")
         .trigger(availableNow=True)
         .start()
@@ -107,8 +74,12 @@ def run_to_end(
     query.awaitTermination()
 
 
-def read_result(spark: SparkSession, out: str, columns: Sequence[str]) -> DataFrame:
-    return spark.read.parquet(out).select(*columns)
+def read_result(spark: SparkSession, out: str, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """Each group's row from the latest micro-batch that changed it."""
+    values = [c for c in columns if c not in keys]
+    log = spark.read.parquet(out)
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(EPOCH)).alias("_latest"))
+    return latest.select(*keys, *[F.col(f"_latest.{c}").alias(c) for c in values])
 
 
 # ---------------------------------------------------------------------------
