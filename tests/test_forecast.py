@@ -86,3 +86,23 @@ def test_usage_with_modifications_matches_brute_force(spark):
     expected = brute_force_usage(rows)
     assert {k: v.net_use for k, v in got.items() if v.net_use != 0 or k in expected} == {k: v for k, v in expected.items()}
     assert sum(v.modifications_ignored for v in got.values()) == 2
+
+
+def test_ingredient_forecast_beats_flat_mean_on_held_out_week(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    orders = read_table(spark, root, "shop_orders")
+    lines = read_table(spark, root, "order_items")
+    recipe = read_table(spark, root, "product_recipe")
+    inventory = read_table(spark, root, "inventory")
+    weekly = P.weekly_ingredient_usage(orders, lines, recipe)
+    weeks = sorted(r[0] for r in weekly.select("week").distinct().collect())
+    held_out = weeks[-2]  # the last complete week
+    history = orders.where(F.col("order_date") < F.lit(held_out).cast("timestamp_ntz"))
+    forecast = {r.ingredient_id: r.forecast_weekly_use for r in P.forecast_ingredient_demand(history, lines, recipe, inventory).collect()}
+    actual = {r.ingredient_id: float(r.used) for r in weekly.where(F.col("week") == F.lit(held_out)).collect()}
+    past = weekly.where(F.col("week") < F.lit(held_out))
+    flat = {r[0]: float(r[1]) / len([w for w in weeks if w < held_out]) for r in past.groupBy("ingredient_id").agg(F.sum("used")).collect()}
+    ids = set(actual) | set(forecast)
+    err = sum(abs(forecast.get(i, 0.0) - actual.get(i, 0.0)) for i in ids)
+    err_flat = sum(abs(flat.get(i, 0.0) - actual.get(i, 0.0)) for i in ids)
+    assert err <= err_flat * 1.05
