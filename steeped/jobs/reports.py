@@ -182,3 +182,7 @@ def basket_size_by_weekday(spark: SparkSession, root: str) -> DataFrame:
 
 def modification_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
     return R.modification_rate_by_product(_t(spark, root, "order_items"), _t(spark, root, "modifications"))
+
+
+def cashier_hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
+    return R.cashier_hourly_throughput(_t(spark, root, "shop_orders"), _t(spark, root, "employees"))

@@ -976,3 +976,42 @@ SELECT l.product_id, count(*) AS lines, count(m.order_item_id) AS modified_lines
        CAST(count(m.order_item_id) AS DOUBLE) / count(*) AS modified_share
 FROM l LEFT JOIN m ON m.order_item_id = l.order_item_id GROUP BY 1 ORDER BY 1
 """
+
+
+def cashier_hourly_throughput(orders: DataFrame, employees: DataFrame, role: str = "Cashier") -> DataFrame:
+    """Per cashier and hour of day: orders, revenue, days worked in that hour and orders per such day.
+
+    Two grouping steps (per cashier, hour and date, then per cashier and
+    hour) give the distinct-day count without a distinct aggregate; orders
+    are reduced before they meet the employees table.
+    """
+    staff = employees.where(F.col("role") == F.lit(role)).select("employee_id")
+    per_day = (
+        _dated(orders)
+        .where(F.col("employee_id").isNotNull())
+        .groupBy("employee_id", C.hour("order_date").alias("hour"), C.order_day("order_date").alias("_day"))
+        .agg(F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_revenue"))
+    )
+    return (
+        per_day.groupBy("employee_id", "hour")
+        .agg(
+            F.sum("_orders").cast("bigint").alias("orders"),
+            F.sum("_revenue").cast(S.MONEY_SUM).alias("revenue"),
+            F.count(F.lit(1)).alias("days"),
+        )
+        .withColumn("orders_per_day", F.col("orders").cast("double") / F.col("days"))
+        .join(staff, "employee_id", "left_semi")
+        .orderBy("employee_id", "hour")
+    )
+
+
+CASHIER_HOURLY_THROUGHPUT_SQL = """
+SELECT o.employee_id, CAST(hour(o.order_date) AS INTEGER) AS hour, count(*) AS orders,
+       CAST(sum(o.total_amount) AS DECIMAL(38,2)) AS revenue,
+       count(DISTINCT CAST(o.order_date AS DATE)) AS days,
+       CAST(count(*) AS DOUBLE) / count(DISTINCT CAST(o.order_date AS DATE)) AS orders_per_day
+FROM shop_orders o
+WHERE o.order_date IS NOT NULL
+  AND o.employee_id IN (SELECT employee_id FROM employees WHERE role = 'Cashier')
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

@@ -48,6 +48,7 @@ CASES = [
     (J.order_details, R.ORDER_DETAILS_SQL, False),
     (J.basket_size_by_weekday, R.BASKET_SIZE_BY_WEEKDAY_SQL, True),
     (J.modification_rate_by_product, R.MODIFICATION_RATE_BY_PRODUCT_SQL, True),
+    (J.cashier_hourly_throughput, R.CASHIER_HOURLY_THROUGHPUT_SQL, True),
 ]
 
 
