@@ -337,7 +337,9 @@ def price_deviation_lines(lines: DataFrame, products: DataFrame) -> DataFrame:
     """Distinct lines sold at a price other than the product's list price.
 
     The deviation filter runs right after the join, so only deviating lines
-    reach the de-duplicating shuffle.
+    reach the de-duplicating shuffle.  Raw lines meet products here: a hot
+    product is absorbed by broadcasting the product table when its measured
+    size allows, or by adaptive execution's skew-join split otherwise.
     """
     joined = lines.join(products.select("product_id", "unit_price"), "product_id")
     return (
@@ -404,7 +406,11 @@ FROM products GROUP BY 1 HAVING count(*) >= 2 ORDER BY 1
 
 
 def _dated_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Lines with their order's date; lines of missing or undated orders drop out."""
+    """Lines with their order's date; lines of missing or undated orders drop out.
+
+    The join key is the order id, one order per key on the orders side; an
+    order with very many lines is split by adaptive execution's skew join.
+    """
     return lines.join(
         _dated(orders).select("order_id", "order_date"), "order_id"
     )
