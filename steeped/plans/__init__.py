@@ -1,0 +1 @@
+"""The jobs' logic as DataFrame functions: reports, checks, menu cleaning, generation, loading, forecasts."""

@@ -1,0 +1 @@
+"""Storage: Parquet tables under a root folder, and CSV interchange files."""

@@ -1,0 +1 @@
+"""Structured Streaming over landing folders of staged sales files."""
