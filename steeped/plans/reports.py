@@ -17,13 +17,14 @@ any engine that registers the tables as views under their names.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steeped import schema as S
 from steeped.functions import calendar as C
 from steeped.functions.text import strip_lower
 from steeped.operators.rollups import line_totals_per_order, lines_by_order
+from steeped.operators.sequence import running_total
 
 # ---------------------------------------------------------------------------
 # Headline counts
@@ -225,15 +226,14 @@ FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1, 2 ORDER BY 1, 2
 def daily_revenue_running_total(orders: DataFrame) -> DataFrame:
     """Orders and revenue per date, with revenue accumulated from the first date.
 
-    The running sum is a window over the per-date aggregate, one row per
-    trading date, so its single ordered partition holds a few thousand rows
-    however many orders there are.
+    The running sum uses the sliced running total of
+    ``steeped.operators.sequence``: dates are range-partitioned, summed within
+    each slice and offset by the totals of earlier slices, so no single task
+    orders all dates.
     """
     days = _daily(orders).select("order_day", "orders", "revenue")
-    running = Window.orderBy("order_day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return days.withColumn(
-        "running_revenue", F.sum("revenue").over(running).cast(S.MONEY_SUM)
-    ).orderBy("order_day")
+    running = running_total(days, [], ["order_day"], "revenue", "running_revenue", include_current=True)
+    return running.select("order_day", "orders", "revenue", "running_revenue").orderBy("order_day")
 
 
 DAILY_REVENUE_RUNNING_TOTAL_SQL = """
