@@ -57,3 +57,27 @@ def test_pick_is_a_member_of_its_group(spark, rows, seed):
     assert all(data[i][0] == g for g, i in picks.items())
     again = {r.g: r.i for r in sequence.pick_one_per_group(df.repartition(3), ["g"], "i", seed).collect()}
     assert again == picks
+
+
+PRICE_TEXT = st.builds(
+    lambda pre, dollar, whole, frac, post: f"{pre}{dollar}{whole}{frac}{post}",
+    st.sampled_from(["", " ", "\t", "\xa0"]),
+    st.sampled_from(["", "$"]),
+    st.integers(0, 99999999).map(str),
+    st.one_of(st.just(""), st.just("."), st.integers(0, 9999).map(lambda n: "." + str(n).zfill(4)), st.integers(0, 9).map(lambda n: f".{n}")),
+    st.sampled_from(["", " ", "\r", " \n"]),
+)
+
+
+@SETTINGS
+@given(prices=st.lists(PRICE_TEXT, min_size=1, max_size=30))
+def test_price_parsing_matches_decimal_half_up(spark, prices):
+    from decimal import ROUND_HALF_UP
+
+    from steeped.functions.text import price_exact
+
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(prices)], "i int, price string")
+    got = {r.i: r.v for r in df.select("i", price_exact("price").alias("v")).collect()}
+    for i, p in enumerate(prices):
+        text = p.replace("$", "").strip()
+        assert got[i] == Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
