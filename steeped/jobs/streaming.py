@@ -16,20 +16,28 @@ from steeped.streaming import ingest as I
 
 
 def stream_hourly_revenue(
-    spark: SparkSession, landing: str, state: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Orders and revenue per date and hour over every staged order file landed so far."""
     stream = I.read_landing(spark, landing, S.STAGED_ORDERS, files_per_batch)
-    I.run_to_end(spark, I.hourly_revenue(stream), f"{state}/result", f"{state}/checkpoint")
+    I.run_to_end(spark, I.hourly_revenue(stream), f"{state}/result", f"{state}/checkpoint", state_partitions)
     return I.read_result(spark, f"{state}/result", I.HOURLY_KEYS, I.HOURLY_COLUMNS).orderBy(*I.HOURLY_KEYS)
 
 
 def stream_units_by_product(
-    spark: SparkSession, landing: str, state: str, files_per_batch: int | None = None
+    spark: SparkSession,
+    landing: str,
+    state: str,
+    files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Units and revenue per product over every staged line file landed so far."""
     stream = I.read_landing(spark, landing, S.STAGED_ORDER_ITEMS, files_per_batch)
-    I.run_to_end(spark, I.units_by_product(stream), f"{state}/result", f"{state}/checkpoint")
+    I.run_to_end(spark, I.units_by_product(stream), f"{state}/result", f"{state}/checkpoint", state_partitions)
     return I.read_result(spark, f"{state}/result", I.UNITS_KEYS, I.UNITS_COLUMNS).orderBy(*I.UNITS_KEYS)
 
 
@@ -39,6 +47,7 @@ def stream_order_ingest(
     state: str,
     history_root: str,
     files_per_batch: int | None = None,
+    state_partitions: int | None = None,
 ) -> DataFrame:
     """Ingest landed staged orders into the order history; returns the accepted orders.
 
@@ -50,7 +59,7 @@ def stream_order_ingest(
     wrong or repeated row behind.
     """
     stream = I.read_landing(spark, landing, S.STAGED_ORDERS, files_per_batch)
-    I.run_to_end(spark, I.order_variants(stream), f"{state}/versions", f"{state}/checkpoint")
+    I.run_to_end(spark, I.order_variants(stream), f"{state}/versions", f"{state}/checkpoint", state_partitions)
     variants = I.read_result(spark, f"{state}/versions", I.VARIANT_KEYS, I.VARIANT_COLUMNS)
     accepted, rejected = I.split_ingested(variants, read_table(spark, history_root, "shop_orders"))
     accepted.write.mode("overwrite").parquet(f"{state}/accepted")

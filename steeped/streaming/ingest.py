@@ -55,22 +55,33 @@ def run_to_end(
     aggregated: DataFrame,
     out: str,
     checkpoint: str | None = None,
+    state_partitions: int | None = None,
 ) -> None:
     """Process everything that has landed (``availableNow``), logging changed groups under ``out``.
 
     ``checkpoint`` defaults to a folder next to ``out``; running again with the
-    same folders resumes where the last run stopped.
+    same folders resumes where the last run stopped.  The state is split into
+    ``state_partitions`` parts (default: the cluster's total cores); a stream
+    keeps the count it started with across restarts.
     """
     checkpoint_dir(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) != STATE_STORE:
         spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
-    query = (
-        aggregated.writeStream.outputMode("update")
-        .foreachBatch(lambda batch, epoch: write_batch(batch, out, epoch))
-        .option("checkpointLocation", checkpoint or f"{out.rstrip('/')}_checkpoint")
-        .trigger(availableNow=True)
-        .start()
-    )
+    parts = state_partitions or spark.sparkContext.defaultParallelism
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    # A streaming query copies the session's settings when it starts, so the
+    # state partition count applies to this stream only.
+    spark.conf.set("spark.sql.shuffle.partitions", str(parts))
+    try:
+        query = (
+            aggregated.writeStream.outputMode("update")
+            .foreachBatch(lambda batch, epoch: write_batch(batch, out, epoch))
+            .option("checkpointLocation", checkpoint or f"{out.rstrip('/')}_checkpoint")
+            .trigger(availableNow=True)
+            .start()
+        )
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     query.awaitTermination()
 
 
