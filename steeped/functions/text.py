@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The Unicode White_Space characters: ASCII space and controls, NEL, no-break
-# space, ogham space, the U+2000..U+200A spaces, line and paragraph separators,
-# narrow no-break space, medium mathematical space and ideographic space.
+# Whitespace of any kind, as Python's str.strip removes it: space, tab, LF,
+# vertical tab, form feed, CR, the separators U+001C..U+001F, NEL, no-break
+# space, ogham space, the U+2000..U+200A spaces, line and paragraph
+# separators, narrow no-break space, medium mathematical space and
+# ideographic space.
 WHITESPACE_CLASS = (
-    r"[ \t\n\x{0B}\f\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"[ \t\n\x{0B}\f\r\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 _OUTER_WHITESPACE = f"^{WHITESPACE_CLASS}+|{WHITESPACE_CLASS}+$"

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from steeped import schema as S
 from steeped.functions import calendar as C
-from steeped.functions.text import strip_lower
+from steeped.functions.text import WHITESPACE_CLASS, strip_lower
 from steeped.operators.rollups import line_totals_per_order, lines_by_order
 from steeped.operators.sequence import running_total
 
@@ -395,8 +395,7 @@ def duplicate_product_names(products: DataFrame) -> DataFrame:
     )
 
 
-# The character class is the Unicode White_Space set used by steeped.functions.text.
-_WS = r"[ \t\n\x{0B}\f\r\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+_WS = WHITESPACE_CLASS
 
 DUPLICATE_PRODUCT_NAMES_SQL = f"""
 SELECT lower(regexp_replace(product_name, '^{_WS}+|{_WS}+$', '', 'g')) AS name_form,

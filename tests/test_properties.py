@@ -81,3 +81,20 @@ def test_price_parsing_matches_decimal_half_up(spark, prices):
     for i, p in enumerate(prices):
         text = p.replace("$", "").strip()
         assert got[i] == Decimal(text).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+# Python's whitespace characters mixed with letters, spaces inside kept.
+TEXT = st.text(
+    alphabet=st.sampled_from(list(" \t\n\x0b\x0c\r\x1c\x1d\x1e\x1f\x85\xa0        　") + list("aBç黒-")),
+    max_size=12,
+)
+
+
+@SETTINGS
+@given(values=st.lists(TEXT, min_size=1, max_size=30))
+def test_strip_matches_python(spark, values):
+    from steeped.functions.text import strip, strip_lower
+
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "i int, v string")
+    got = {r.i: (r.s, r.l) for r in df.select("i", strip("v").alias("s"), strip_lower("v").alias("l")).collect()}
+    assert got == {i: (v.strip(), v.strip().lower()) for i, v in enumerate(values)}
