@@ -74,14 +74,19 @@ def _dated(orders: DataFrame) -> DataFrame:
     return orders.where(F.col("order_date").isNotNull())
 
 
-def orders_by_week(orders: DataFrame) -> DataFrame:
-    """Orders per ISO week number, years pooled."""
-    return (
+def orders_by_week(orders: DataFrame, with_key: bool = True) -> DataFrame:
+    """Orders per ISO week number, years pooled.
+
+    ``with_key=False`` drops the ``week`` column, leaving the bare measures in the
+    same order.
+    """
+    out = (
         _dated(orders)
         .groupBy(C.iso_week("order_date").alias("week"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy("week")
     )
+    return out if with_key else out.drop("week")
 
 
 ORDERS_BY_WEEK_SQL = """
@@ -90,14 +95,19 @@ FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def orders_by_month(orders: DataFrame) -> DataFrame:
-    """Orders per month number 1-12, years pooled."""
-    return (
+def orders_by_month(orders: DataFrame, with_key: bool = True) -> DataFrame:
+    """Orders per month number 1-12, years pooled.
+
+    ``with_key=False`` drops the ``month`` column, leaving the bare measures in the
+    same order.
+    """
+    out = (
         _dated(orders)
         .groupBy(C.month("order_date").alias("month"))
         .agg(F.count(F.lit(1)).alias("orders"))
         .orderBy("month")
     )
+    return out if with_key else out.drop("month")
 
 
 ORDERS_BY_MONTH_SQL = """
@@ -106,14 +116,19 @@ FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def revenue_by_hour(orders: DataFrame) -> DataFrame:
-    """Revenue per hour of the day, all dates pooled."""
-    return (
+def revenue_by_hour(orders: DataFrame, with_key: bool = True) -> DataFrame:
+    """Revenue per hour of the day, all dates pooled.
+
+    ``with_key=False`` drops the ``hour`` column, leaving the bare measures in the
+    same order.
+    """
+    out = (
         _dated(orders)
         .groupBy(C.hour("order_date").alias("hour"))
         .agg(F.sum("total_amount").cast(S.MONEY_SUM).alias("revenue"))
         .orderBy("hour")
     )
+    return out if with_key else out.drop("hour")
 
 
 REVENUE_BY_HOUR_SQL = """
@@ -122,15 +137,20 @@ FROM shop_orders WHERE order_date IS NOT NULL GROUP BY 1 ORDER BY 1
 """
 
 
-def peak_sales_days(orders: DataFrame, k: int = 10) -> DataFrame:
-    """The k days of the month (1-31) with the most revenue, pooling all months."""
-    return (
+def peak_sales_days(orders: DataFrame, k: int = 10, with_key: bool = True) -> DataFrame:
+    """The k days of the month (1-31) with the most revenue, pooling all months.
+
+    ``with_key=False`` drops the ``day_of_month`` column, leaving the bare measures in the
+    same order.
+    """
+    out = (
         _dated(orders)
         .groupBy(C.day_of_month("order_date").alias("day_of_month"))
         .agg(F.sum("total_amount").cast(S.MONEY_SUM).alias("total"))
         .orderBy(F.desc_nulls_last("total"), F.asc("day_of_month"))
         .limit(k)
     )
+    return out if with_key else out.drop("day_of_month")
 
 
 PEAK_SALES_DAYS_SQL = """
@@ -276,11 +296,16 @@ GROUP BY a.order_day ORDER BY a.order_day
 # ---------------------------------------------------------------------------
 
 
-def recipe_size(recipe: DataFrame) -> DataFrame:
-    """Recipe rows per product; products without a recipe are absent."""
-    return (
+def recipe_size(recipe: DataFrame, with_key: bool = True) -> DataFrame:
+    """Recipe rows per product; products without a recipe are absent.
+
+    ``with_key=False`` drops the ``product_id`` column, leaving the bare measures in the
+    same order.
+    """
+    out = (
         recipe.groupBy("product_id").agg(F.count(F.lit(1)).alias("ingredient_count")).orderBy("product_id")
     )
+    return out if with_key else out.drop("product_id")
 
 
 RECIPE_SIZE_SQL = """

@@ -197,3 +197,11 @@ def test_pairs_of_a_hot_order_are_counted_exactly(spark):
     got = [((r.product_a, r.product_b), r.orders) for r in R.top_product_pairs(lines, k=25, hot_basket=7).collect()]
     assert got == expected
     assert R.top_product_pairs(lines, k=10**6, hot_basket=7).count() == len(counts)
+
+
+def test_reports_without_their_key_keep_the_measures_in_order(t):
+    assert rows(R.orders_by_week(t["shop_orders"], with_key=False)) == [(1,), (3,), (1,)]
+    assert rows(R.peak_sales_days(t["shop_orders"], with_key=False)) == [(D("27.00"),), (D("12.00"),), (D("10.50"),)]
+    assert R.recipe_size(t["product_recipe"], with_key=False).columns == ["ingredient_count"]
+    assert R.revenue_by_hour(t["shop_orders"], with_key=False).columns == ["revenue"]
+    assert R.orders_by_month(t["shop_orders"], with_key=False).columns == ["orders"]
