@@ -195,16 +195,26 @@ def record_high_water_marks(spark: SparkSession, warehouse: str) -> None:
 
 
 def resume_sales_load(
-    spark: SparkSession, warehouse: str, staged_orders: DataFrame, staged_lines: DataFrame, seed: int = 42
+    spark: SparkSession,
+    warehouse: str,
+    staged_orders: DataFrame,
+    staged_lines: DataFrame,
+    seed: int = 42,
+    menu: DataFrame | None = None,
 ) -> DataFrame:
     """Finish a sales load that stopped partway, adding only what is missing.
 
-    Staged rows whose id is already stored must match the stored row (orders
-    on id, date and total), else ``BatchRejected`` is raised before writing.
-    Missing orders get the same seeded cashier draw as the first attempt, so
-    each date keeps one cashier.  Returns (table_name, rows_already_loaded,
-    rows_added).
+    With ``menu``, its products are upserted and its recipe pairs inserted
+    again first; both steps are idempotent, so whatever part of them was
+    already done is not repeated.  Staged rows whose id is already stored must
+    match the stored row (orders on id, date and total), else
+    ``BatchRejected`` is raised before writing.  Missing orders get the same
+    seeded cashier draw as the first attempt, so each date keeps one cashier.
+    Returns (table_name, rows_already_loaded, rows_added).
     """
+    dimension_rows = []
+    if menu is not None:
+        dimension_rows = _reapply_menu(spark, warehouse, menu)
     orders = read_table(spark, warehouse, "shop_orders")
     lines = read_table(spark, warehouse, "order_items")
     employees = read_table(spark, warehouse, "employees")
@@ -228,60 +238,30 @@ def resume_sales_load(
     record_high_water_marks(spark, warehouse)
     return _report(
         spark,
-        [(n, int(a), int(b)) for n, (a, b) in counts.items()],
+        dimension_rows + [(n, int(a), int(b)) for n, (a, b) in counts.items()],
         "table_name string, rows_already_loaded bigint, rows_added bigint",
     )
 
 
-# ---------------------------------------------------------------------------
-# Seeding
-# ---------------------------------------------------------------------------
-
-STAGE_FILES = ("products_stage", "product_recipe_stage", "orders_stage", "order_items_stage")
-
-
-def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
-    """Clean the menu under ``root``, generate a sales year from it and write four staging CSVs.
+def _reapply_menu(spark: SparkSession, warehouse: str, menu: DataFrame) -> list[tuple]:
+    """Upsert the menu's products and insert its missing recipe pairs again.
 
-    Returns (file_name, rows) as read back from the written files.
+    Reports, per table, the batch rows already stored as they are and the rows
+    written now (changed or new products, new recipe pairs).
     """
-    out = out or work_path(spark, "sales-stage")
-    numbered = M.number_menu(read_table(spark, root, "menu_rows"))
-    products = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()))
-    recipe = M.menu_to_recipe(numbered)
-    orders, items = G.generate_sales(products, scaled_spec(products), seed)
-    stages = {
-        "products_stage": products,
-        "product_recipe_stage": recipe,
-        "orders_stage": orders,
-        "order_items_stage": items,
-    }
-    parts = []
-    for name in STAGE_FILES:
-        write_stage_csv(stages[name], f"{out}/{name}")
-        text = read_csv_text(spark, f"{out}/{name}", stages[name].columns)
-        parts.append(text.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("file_name"), "rows"))
-    report = parts[0]
-    for p in parts[1:]:
-        report = report.unionByName(p)
-    return report
-
-
-def seed_database(spark: SparkSession, root: str, warehouse: str | None = None, seed: int = 42) -> DataFrame:
-    """Create the tables, load base data, clean the menu, generate a sales year and load it.
-
-    Base data and the menu come from ``root``.  A rejected base load leaves no
-    cashier, so the sales batch is rejected too; both outcomes are logged.
-    Returns the row count of each model table after the run.
-    """
-    warehouse = warehouse or work_path(spark, "warehouse")
-    reset_database(spark, root, warehouse)
-    menu = read_table(spark, root, "menu_rows")
+    current = read_tables(spark, warehouse, ("products", "product_recipe", "inventory"))
     numbered = M.number_menu(menu)
-    products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
-    orders, items = G.generate_sales(products, scaled_spec(products), seed)
-    orders = materialize(orders)
-    items = materialize(items)
-    outcome = load_sales_batch(spark, warehouse, menu, orders, items, seed)
-    log.info("sales load: %s", [tuple(r) for r in outcome.collect()])
-    return _row_counts(spark, warehouse)
+    if numbered.where(~M.price_is_plain("unit_price")).limit(1).count():
+        raise BatchRejected({"menu_bad_price": 1})
+    batch = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()), "menu-batch")
+    stored = current["products"]
+    changed = batch.exceptAll(stored.select(*batch.columns)).count()
+    resolved = M.resolve_ingredients(M.menu_to_recipe(numbered), current["inventory"])
+    pairs = resolved.select("product_id", "ingredient_id").distinct().count()
+    recipes_after = insert_missing(current["product_recipe"], resolved, ["product_id", "ingredient_id"])
+    new_pairs = recipes_after.count() - current["product_recipe"].count()
+    if changed:
+        replace_table(upsert(stored, batch, ["product_id"]), warehouse, "products")
+    if new_pairs:
+        replace_table(recipes_after, warehouse, "product_recipe")
+    return [("products", batch.count() - changed, changed), ("product_recipe", pairs - new_pairs, new_pairs)]

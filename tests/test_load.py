@@ -161,3 +161,15 @@ def test_repeating_merges_and_loads_changes_nothing(spark, scratch):
     assert sorted(map(tuple, upserted.collect())) == sorted(map(tuple, products.collect()))
     recipes = read_table(spark, wh, "product_recipe")
     assert merges.insert_missing(recipes, recipes, ["product_id", "ingredient_id"]).count() == recipes.count()
+
+
+def test_resume_reapplies_the_menu_steps_once(spark, scratch):
+    wh = write_root(spark, os.path.join(scratch, "wh"))
+    o, li = batch(spark, GOOD_ORDERS, GOOD_LINES)
+    m = menu(spark, GOOD_MENU)
+    first = {r.table_name: (r.rows_already_loaded, r.rows_added) for r in J.resume_sales_load(spark, wh, o, li, menu=m).collect()}
+    assert first["products"] == (3, 2) and first["product_recipe"] == (3, 1)
+    assert first["shop_orders"] == (0, 2) and first["order_items"] == (0, 2)
+    again = {r.table_name: (r.rows_already_loaded, r.rows_added) for r in J.resume_sales_load(spark, wh, o, li, menu=m).collect()}
+    assert again == {"products": (5, 0), "product_recipe": (4, 0), "shop_orders": (2, 0), "order_items": (2, 0)}
+    assert read_table(spark, wh, "products").count() == 5
