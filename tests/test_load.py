@@ -173,3 +173,14 @@ def test_resume_reapplies_the_menu_steps_once(spark, scratch):
     again = {r.table_name: (r.rows_already_loaded, r.rows_added) for r in J.resume_sales_load(spark, wh, o, li, menu=m).collect()}
     assert again == {"products": (5, 0), "product_recipe": (4, 0), "shop_orders": (2, 0), "order_items": (2, 0)}
     assert read_table(spark, wh, "products").count() == 5
+
+
+def test_resume_with_a_bad_menu_changes_nothing(spark, scratch):
+    wh = write_root(spark, os.path.join(scratch, "wh"))
+    before = {n: sorted(map(tuple, read_table(spark, wh, n).collect()), key=repr) for n in S.MODEL_TABLES}
+    o, li = batch(spark, GOOD_ORDERS, GOOD_LINES)
+    bad_menu = menu(spark, GOOD_MENU + [(6, "x", "free", None, None)])
+    with pytest.raises(BatchRejected):
+        J.resume_sales_load(spark, wh, o, li, menu=bad_menu)
+    after = {n: sorted(map(tuple, read_table(spark, wh, n).collect()), key=repr) for n in S.MODEL_TABLES}
+    assert before == after
