@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from steeped.llm import simhash
+from steeped.llm import mixing, packing, simhash
+from steeped.llm.tokens import vocabulary_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -14,3 +16,14 @@ def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Group documents whose three-word-shingle fingerprints differ in three bits or fewer."""
     return simhash.near_duplicates(_table(spark, root, "documents"))
+
+
+def packed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Pack all documents into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
+    pieces = packing.token_pieces(_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"))
+    return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def source_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Mix all documents to source weights of 5, 2 and 1, half again as many words as there are."""
+    return mixing.mix(mixing.word_counts(_table(spark, root, "documents")))
