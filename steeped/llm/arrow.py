@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 #: Bytes of text that one call of an operator's batch function gets at most, unless one text is longer.
 SLICE_BYTES = 4 << 20
@@ -43,8 +44,9 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
 def map_slices(
     df: DataFrame,
     make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
-    schema: str,
+    schema: str | StructType,
     column: str = "text",
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """Apply a batch function to slices of ``df`` of bounded text size.
 
@@ -55,7 +57,7 @@ def map_slices(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         step = make()
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 yield step(part)
 
     return df.mapInArrow(run, schema)

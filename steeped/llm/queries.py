@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steeped.llm import mixing, packing, simhash
+from steeped.llm import mixing, packing, repeats, simhash
 from steeped.llm.tokens import vocabulary_path
 
 
@@ -27,3 +27,9 @@ def packed_documents(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Mix all documents to source weights of 5, 2 and 1, half again as many words as there are."""
     return mixing.mix(mixing.word_counts(_table(spark, root, "documents")))
+
+
+def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
+    """Remove every 400-byte string that also occurs elsewhere, and digest what is left of each document."""
+    left = repeats.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
