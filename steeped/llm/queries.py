@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steeped.llm import mixing, packing, repeats, simhash
+from steeped.llm import line_rules, mixing, packing, repeats, simhash, vectors
 from steeped.llm.tokens import vocabulary_path
 
 
@@ -33,3 +33,13 @@ def documents_without_repeats(spark: SparkSession, root: str) -> DataFrame:
     """Remove every 400-byte string that also occurs elsewhere, and digest what is left of each document."""
     left = repeats.without_repeats(_table(spark, root, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Measure all documents and judge them by base rules and by the lines their source repeats."""
+    return line_rules.judge(_table(spark, root, "documents"))
+
+
+def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Group embeddings of one label with a cosine of 0.93 or more."""
+    return vectors.near_duplicate_vectors(_table(spark, root, "embeddings"))
