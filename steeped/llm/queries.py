@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steeped.llm import line_rules, mixing, packing, repeats, simhash, vectors
+from steeped.llm import language, line_rules, mixing, packing, repeats, simhash, vectors, warc
 from steeped.llm.tokens import vocabulary_path
+from steeped.session import work_path
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -43,3 +44,26 @@ def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Group embeddings of one label with a cosine of 0.93 or more."""
     return vectors.near_duplicate_vectors(_table(spark, root, "embeddings"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write all pages to web archives, read these back and describe each page's record."""
+    path = work_path(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), path)
+    records = warc.read_archives(spark, path)
+    digest = F.when(F.col("record_type") == "revisit", F.col("payload_digest")).otherwise(warc.sha1_base32(F.col("payload")))
+    return records.select(
+        warc.page_of(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        digest.alias("payload_digest"),
+        "record_type",
+        warc.page_of(F.col("refers_to")).alias("refers_to"),
+    )
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Predict the language of all documents with a model that never saw the held-out quarter."""
+    docs = _table(spark, root, "documents").select("doc_id", "text", "lang")
+    docs = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
+    model = language.fit_language_model(docs.where("not held_out"))
+    return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
