@@ -141,3 +141,13 @@ def place(pieces: DataFrame, capacity: int = 2048) -> DataFrame:
         .withColumn("offset", F.col("_offset"))
         .select(*pieces.columns, "sequence_id", "offset")
     )
+
+
+def packed(docs: DataFrame, tokenizer: str, capacity: int = 2048) -> DataFrame:
+    """Tokenize ``docs`` and place their pieces, with ``ids_crc32``, a checksum of each piece's ids.
+
+    The ids themselves are left behind, so that they are not shuffled; they are
+    those of ``token_pieces`` for the same ``doc_id`` and ``piece``.
+    """
+    pieces = token_pieces(docs, tokenizer, capacity)
+    return place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)

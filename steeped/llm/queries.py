@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steeped.llm import language, line_rules, mixing, packing, repeats, simhash, vectors, warc
+from steeped.llm import extraction, language, line_rules, lm_score, mixing, packing, repeats, simhash, vectors, warc
 from steeped.llm.tokens import vocabulary_path
 from steeped.session import work_path
 
@@ -21,8 +21,7 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Pack all documents into sequences of at most 2048 tokens, with a checksum of each piece's ids."""
-    pieces = packing.token_pieces(_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"))
-    return packing.place(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    return packing.packed(_table(spark, root, "documents"), vocabulary_path("word_bpe_49k.json"))
 
 
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
@@ -67,3 +66,16 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     docs = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 4, 2))
     model = language.fit_language_model(docs.where("not held_out"))
     return language.identify(docs.select("doc_id", "held_out", "text"), model).drop("text")
+
+
+def scored_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Score all documents by models that never saw the held-out seventh."""
+    docs = _table(spark, root, "documents")
+    docs = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 7, 2))
+    return lm_score.score_texts(docs, vocabulary_path("word_bpe_49k.json"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Extract the main text of all pages."""
+    pages = _table(spark, root, "pages")
+    return extraction.main_text(pages, extraction.fit_labeller(pages))

@@ -20,7 +20,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
 from steeped.llm.arrow import map_slices, text_bounds
 from steeped.session import materialize
@@ -191,13 +191,14 @@ def repeated_starts(docs: DataFrame, length: int = 400) -> DataFrame:
     )
 
 
-def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 400, as_string: bool = False) -> DataFrame:
     """Remove from each ``text`` every byte covered by a string of ``length`` bytes that also starts elsewhere.
 
     The other place may be in the same text; matches never cross texts, and all
     are judged on the input.  Returns all columns of ``docs`` with ``text`` as
-    the remaining UTF-8 bytes, which may begin or end within a character, and
-    ``n_bytes``, ``n_removed`` and ``n_spans`` (maximal removed runs).  A null
+    the remaining UTF-8 bytes, and ``n_bytes``, ``n_removed`` and ``n_spans``
+    (maximal removed runs).  Removal may cut characters in two; with ``as_string``
+    the text is a string without such rests.  A null
     text gives an empty one; repeated rows remove each other.  ``docs`` should
     come from files or a written table, as it is read several times.
     """
@@ -207,6 +208,8 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
     rows = _packed(docs).join(spans, F.col("row") == F.col("_row"), "left").drop("row", "_row")
     counts = ["n_bytes", "n_removed", "n_spans"]
     kept = [f for f in rows.schema.fields if f.name not in {"_spans", *counts}]
+    kind = StringType() if as_string else BinaryType()
+    kept = [StructField("text", kind) if f.name == "text" else f for f in kept]
     schema = StructType(kept + [StructField(name, LongType()) for name in counts])
 
     def make():
@@ -226,9 +229,10 @@ def without_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
                     elif last > end:
                         removed += last - end
                     end = at = max(end, last)
-                texts.append(b"".join(pieces) + text[at:] if pieces else text)
+                left = b"".join(pieces) + text[at:] if pieces else text
+                texts.append(left.decode("utf-8", "ignore") if as_string else left)
                 found.append((len(text), removed, runs))
-            columns = {f.name: part.column(f.name) for f in kept} | {"text": pa.array(texts, pa.binary())}
+            columns = {f.name: part.column(f.name) for f in kept} | {"text": pa.array(texts, pa.string() if as_string else pa.binary())}
             numbers = np.array(found, np.int64).reshape(-1, 3)
             return pa.record_batch(columns | {name: pa.array(numbers[:, k]) for k, name in enumerate(counts)})
 
