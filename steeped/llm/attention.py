@@ -15,9 +15,9 @@ from __future__ import annotations
 import numpy as np
 
 #: Subwords that a window scores; its context reaches back through as many more.
-BLOCK = 32
+BLOCK = 16
 #: Blocks that are scored in one batch, so that its arrays stay in the processor's cache.
-BATCH = 256
+BATCH = 192
 #: Share of the whole corpus's subword frequencies in every prediction.
 FLOOR = 0.02
 
@@ -146,17 +146,18 @@ class AttentionModel:
         inputs, targets, continued = blocks_of(ids, sizes, self.start, self.size)
         query, key, value, last = self.tables
         found = np.empty(len(inputs))
-        before = np.roll(inputs, 1, axis=0)
+        windows = lambda rows: np.concatenate([rows[:-1], rows[1:]], axis=1)
         for at in range(0, len(inputs), BATCH):
             rows = slice(at, at + BATCH)
             own = inputs[rows]
-            window = np.concatenate([before[rows], own], axis=1)
-            p = query[own] @ key[window].transpose(0, 2, 1)
+            # The first block of all continues none, so any block may stand before it.
+            joined = inputs[at - 1 : at + BATCH] if at else np.concatenate([own[:1], own])
+            p = query[own] @ windows(key[joined]).transpose(0, 2, 1)
             p += self.distances[continued[rows].astype(np.int8)]
             p -= p.max(axis=-1, keepdims=True)
             np.exp(p, out=p)
             total = p.sum(axis=-1, keepdims=True)
-            mix = p @ value[window]
+            mix = p @ windows(value[joined])
             mix /= total
             mix += last[own]
             mix -= mix.max(axis=-1, keepdims=True)
