@@ -61,3 +61,8 @@ def price_exact(col: Column | str) -> Column:
     text = price_text(col)
     wide = F.when(text.rlike(PLAIN_DECIMAL), text).try_cast("decimal(38,18)")
     return F.round(wide, 2)
+
+
+def price_is_money(col: Column | str) -> Column:
+    """True when the cleaned price is a plain decimal number that fits the stored money type."""
+    return price_exact(col).try_cast("decimal(10,2)").isNotNull()

@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steeped import schema as S
-from steeped.jobs.generate import scaled_spec
 from steeped.operators.merges import BatchRejected, insert_missing, upsert
 from steeped.operators.rollups import key_high_water_marks
 from steeped.plans import generate as G
@@ -24,6 +23,7 @@ from steeped.plans import menu as M
 from steeped.session import materialize, work_path
 from steeped.sources.csv import read_csv_text, write_stage_csv
 from steeped.sources.tables import (
+    table_is_empty,
     append_table,
     create_tables,
     read_table,
@@ -158,7 +158,7 @@ def load_sales_batch(
     """
     current = read_tables(spark, warehouse, S.MODEL_TABLES)
     numbered = M.number_menu(menu)
-    bad_prices = numbered.where(~M.price_is_plain("unit_price")).limit(1).count()
+    bad_prices = numbered.where(~M.price_is_money("unit_price")).limit(1).count()
     rejected = [(n, False, 0) for n in LOAD_TARGETS]
     schema = "table_name string, batch_accepted boolean, rows_added bigint"
     if bad_prices:
@@ -251,7 +251,7 @@ def _reapply_menu(spark: SparkSession, warehouse: str, menu: DataFrame) -> list[
     """
     current = read_tables(spark, warehouse, ("products", "product_recipe", "inventory"))
     numbered = M.number_menu(menu)
-    if numbered.where(~M.price_is_plain("unit_price")).limit(1).count():
+    if numbered.where(~M.price_is_money("unit_price")).limit(1).count():
         raise BatchRejected({"menu_bad_price": 1})
     batch = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()), "menu-batch")
     stored = current["products"]
@@ -283,7 +283,7 @@ def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, see
     numbered = M.number_menu(read_table(spark, root, "menu_rows"))
     products = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()))
     recipe = M.menu_to_recipe(numbered)
-    orders, items = G.generate_sales(products, scaled_spec(products), seed)
+    orders, items = G.generate_sales(products, seed=seed)
     stages = {
         "products_stage": products,
         "product_recipe_stage": recipe,
@@ -304,16 +304,19 @@ def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, see
 def seed_database(spark: SparkSession, root: str, warehouse: str | None = None, seed: int = 42) -> DataFrame:
     """Create the tables, load base data, clean the menu, generate a sales year and load it.
 
-    Base data and the menu come from ``root``.  A rejected base load leaves no
-    cashier, so the sales batch is rejected too; both outcomes are logged.
+    Base data and the menu come from ``root``.  After a rejected base load,
+    which leaves no cashier, the run stops; both outcomes are logged.
     Returns the row count of each model table after the run.
     """
     warehouse = warehouse or work_path(spark, "warehouse")
     reset_database(spark, root, warehouse)
+    if table_is_empty(spark, warehouse, "employees"):
+        log.warning("the base load was rejected; no sales are generated")
+        return _row_counts(spark, warehouse)
     menu = read_table(spark, root, "menu_rows")
     numbered = M.number_menu(menu)
     products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
-    orders, items = G.generate_sales(products, scaled_spec(products), seed)
+    orders, items = G.generate_sales(products, seed=seed)
     orders = materialize(orders)
     items = materialize(items)
     outcome = load_sales_batch(spark, warehouse, menu, orders, items, seed)

@@ -37,9 +37,8 @@ def _sort_cols(order: Sequence[Column | str], nulls_last: bool) -> list[Column]:
 def _slices(df: DataFrame, order: Sequence[Column | str], nulls_last: bool, slices: int | None) -> DataFrame:
     """Rows range-partitioned on ``order``, sorted in each slice, tagged with slice id and position."""
     spark = df.sparkSession
-    # At least as many slices as the input has partitions, so a slice is
-    # about one input split however large the input grows.
-    n = slices or max(int(spark.conf.get("spark.sql.shuffle.partitions")), df.rdd.getNumPartitions())
+    # Counting the input's partitions would run all shuffles before this one, so the session's setting decides.
+    n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     sort = _sort_cols(order, nulls_last)
     tagged = (
         df.repartitionByRange(n, *sort)

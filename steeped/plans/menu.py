@@ -19,6 +19,7 @@ from steeped.functions.text import (
     canonical_tea,
     null_if_empty,
     price_exact,
+    price_is_money,
     price_is_plain,
     strip,
     strip_lower,
@@ -136,7 +137,7 @@ def resolve_ingredients(recipe_stage: DataFrame, inventory: DataFrame) -> DataFr
 def quarantine_menu(numbered: DataFrame) -> DataFrame:
     """Status per menu row: rejected for ``bad_price`` (checked first) or ``empty_name``, else accepted."""
     reason = (
-        F.when(~price_is_plain("unit_price"), F.lit("bad_price"))
+        F.when(~price_is_money("unit_price"), F.lit("bad_price"))
         .when(F.coalesce(strip("product_name"), F.lit("")) == F.lit(""), F.lit("empty_name"))
     )
     return numbered.select(

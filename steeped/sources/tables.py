@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException, PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from steeped import schema as S
@@ -26,28 +27,30 @@ def _shape(struct) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in struct.fields]
 
 
-# Table versions whose stored schema was already checked: (path, its data files).
-# Every write creates new file names, so a rewritten table is checked again.
-_CHECKED: set[tuple[str, tuple[str, ...]]] = set()
+# Paths whose stored schema was already checked.  Writing a table through this module checks it again.
+_CHECKED: set[str] = set()
 
 
 def read_table(spark: SparkSession, root: str, name: str, declared=None) -> DataFrame:
     """Scan a stored table with its declared schema, every stored row once per copy.
 
-    The stored schema (one Parquet footer) is compared with the declared
-    columns and types; any difference raises ``SchemaMismatch``.  The check
-    runs once per version of the table's files.
+    The columns and types of all its files together are compared with the
+    declared ones, by Spark's executors; any difference raises
+    ``SchemaMismatch``.  A path is checked once per process and after each write.
     """
     declared = declared if declared is not None else S.TABLES[name]
     path = table_path(root, name)
-    df = spark.read.schema(declared).parquet(path)
-    version = (path, tuple(sorted(df.inputFiles())))
-    if version not in _CHECKED:
-        stored = spark.read.parquet(path).schema
+    if path not in _CHECKED:
+        try:
+            stored = spark.read.option("mergeSchema", "true").parquet(path).schema
+        except SparkException as error:
+            if error.getCondition() != "CANNOT_MERGE_SCHEMAS":
+                raise
+            raise SchemaMismatch(f"{path}: its files differ in their columns' types") from error
         if _shape(stored) != _shape(declared):
             raise SchemaMismatch(f"{path}: stored {_shape(stored)} != declared {_shape(declared)}")
-        _CHECKED.add(version)
-    return df
+        _CHECKED.add(path)
+    return spark.read.schema(declared).parquet(path)
 
 
 def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[str, DataFrame]:
@@ -57,11 +60,17 @@ def read_tables(spark: SparkSession, root: str, names: Iterable[str]) -> dict[st
 def table_exists(spark: SparkSession, root: str, name: str) -> bool:
     try:
         spark.read.parquet(table_path(root, name)).schema
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return False
     return True
 
 
+def table_is_empty(spark: SparkSession, root: str, name: str) -> bool:
+    return read_table(spark, root, name).isEmpty()
+
+
 def empty_table(spark: SparkSession, name: str) -> DataFrame:
     return spark.createDataFrame([], S.TABLES[name])
 
@@ -71,6 +80,7 @@ def create_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S
     created = []
     for name in names:
         if not table_exists(spark, root, name):
+            _CHECKED.discard(table_path(root, name))
             empty_table(spark, name).write.mode("ignore").parquet(table_path(root, name))
             created.append(name)
     return created
@@ -84,11 +94,13 @@ def drop_tables(spark: SparkSession, root: str, names: Iterable[str] = tuple(S.M
     schema reset.
     """
     for name in names:
+        _CHECKED.discard(table_path(root, name))
         empty_table(spark, name).write.mode("overwrite").parquet(table_path(root, name))
 
 
 def append_table(df: DataFrame, root: str, name: str) -> None:
     """Add the rows of ``df`` as new files of the table; existing files are untouched."""
+    _CHECKED.discard(table_path(root, name))
     df.select(*S.TABLES[name].fieldNames()).write.mode("append").parquet(table_path(root, name))
 
 
@@ -101,9 +113,11 @@ def replace_table(df: DataFrame, root: str, name: str) -> None:
     from steeped.session import materialize
 
     frozen = materialize(df.select(*S.TABLES[name].fieldNames()), f"{name}-next")
+    _CHECKED.discard(table_path(root, name))
     frozen.write.mode("overwrite").parquet(table_path(root, name))
 
 
 def write_table(df: DataFrame, root: str, name: str) -> None:
     """Write a table that does not exist yet (or is not read by ``df``)."""
+    _CHECKED.discard(table_path(root, name))
     df.select(*S.TABLES[name].fieldNames()).write.mode("overwrite").parquet(table_path(root, name))

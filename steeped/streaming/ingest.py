@@ -138,7 +138,7 @@ def order_variants(orders: DataFrame) -> DataFrame:
     return orders.groupBy("order_id").agg(
         F.collect_set(F.struct("order_date", "total_amount")).alias("versions"),
         F.max(
-            (F.col("order_date").isNull() | F.col("total_amount").isNull()).cast("int")
+            (F.col("order_id").isNull() | F.col("order_date").isNull() | F.col("total_amount").isNull()).cast("int")
         ).alias("has_null"),
     )
 
