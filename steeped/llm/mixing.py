@@ -59,7 +59,8 @@ def source_targets(
         .withColumn("total", F.sum("source_size").over(everything) * F.lit(float(share)))
         .withColumn("level", level)
         .withColumn("full", F.col("limit") <= F.col("level") * F.col("weight"))
-        .withColumn("level", F.min(F.when(~F.col("full"), F.struct("limit", "level"))).over(everything)["level"])
+        # The level only falls behind the first source that stays below its limit, so that one has the largest.
+        .withColumn("level", F.max(F.when(~F.col("full"), F.col("level"))).over(everything))
         .select(
             "source",
             "source_size",
