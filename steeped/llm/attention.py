@@ -1,8 +1,9 @@
 """A small causal language model: one self-attention layer over subword ids, in numpy.
 
 The next subword is drawn from a mixture of fixed distributions over the
-vocabulary; attention over the context and the last subword set the weights of
-the mixture.  So scoring never normalises over the vocabulary.  Attention is
+vocabulary and one that the caller gives with each subword; attention over the
+context and the last subword set the weights of the mixture.  So scoring never
+normalises over the vocabulary.  Attention is
 trained by gradient ascent on the likelihood, the distributions by stepwise
 expectation maximisation from the same batches.
 
@@ -17,7 +18,7 @@ import numpy as np
 #: Subwords that a window scores; its context reaches back through as many more.
 BLOCK = 16
 #: Blocks that are scored in one batch, so that its arrays stay in the processor's cache.
-BATCH = 192
+BATCH = 384
 #: Share of the whole corpus's subword frequencies in every prediction.
 FLOOR = 0.02
 
@@ -27,31 +28,48 @@ def _softmax(x: np.ndarray) -> np.ndarray:
     return x / x.sum(axis=-1, keepdims=True)
 
 
-def blocks_of(ids: np.ndarray, sizes: np.ndarray, start: int, filler: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _weights(x: np.ndarray) -> np.ndarray:
+    """Weights in proportion to about ``exp(x)``, the largest near 1; overwrites ``x``.
+
+    Exact at powers of two and linear between them, at most 6% off and several times
+    faster than the exact function.  What is divided by their sum is still a distribution.
+    """
+    x -= x.max(axis=-1, keepdims=True)
+    # A 32-bit float's exponent starts at bit 23, with 127 for 1.
+    x *= np.float32((1 << 23) / np.log(2))
+    x += np.float32(127 << 23)
+    return np.maximum(x, 0, out=x).astype(np.int32).view(np.float32)
+
+
+def blocks_of(
+    ids: np.ndarray, chances: np.ndarray, sizes: np.ndarray, start: int, filler: int
+) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Cut texts into rows of ``BLOCK`` inputs with the subwords that follow them.
 
     ``ids`` holds texts of ``sizes`` ids in turn.  A text's first input is
-    ``start``.  Returns inputs, targets (``filler`` past the end) and whether a
-    row continues the one before.
+    ``start``.  Returns inputs, targets (``filler`` past the end), the targets'
+    given ``chances`` (1 past the end) and whether a row continues the one before.
     """
     rows = -(-sizes // BLOCK)
     first = np.cumsum(rows) - rows
     place = np.arange(len(ids)) + np.repeat(first * BLOCK - np.cumsum(sizes) + sizes, sizes)
     targets = np.full(rows.sum() * BLOCK, filler, np.int32)
     targets[place] = ids
+    given = np.ones(len(targets), np.float32)
+    given[place] = chances
     inputs = np.empty_like(targets)
     inputs[1:] = targets[:-1]
     inputs[first[rows > 0] * BLOCK] = start
     inputs[inputs == filler] = start
     continued = np.ones(len(targets) // BLOCK, bool)
     continued[first[rows > 0]] = False
-    return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), continued
+    return inputs.reshape(-1, BLOCK), targets.reshape(-1, BLOCK), given.reshape(-1, BLOCK), continued
 
 
 class AttentionModel:
     """Trained on id sequences over a vocabulary whose corpus frequencies are given."""
 
-    def __init__(self, frequencies: np.ndarray, width: int = 24, mixtures: int = 48, seed: int = 7):
+    def __init__(self, frequencies: np.ndarray, width: int = 24, mixtures: int = 32, seed: int = 7):
         rng, size = np.random.default_rng(seed), len(frequencies)
         self.size, self.start = size, size
         self.unigram = ((frequencies + 1) / (frequencies.sum() + size)).astype(np.float32)
@@ -81,8 +99,17 @@ class AttentionModel:
         barred = np.where(np.arange(2 * BLOCK) < BLOCK, np.float32(-1e9), np.float32(0))
         return bias + np.where(continued[:, None, None], np.float32(0), barred)
 
-    def fit(self, ids: np.ndarray, sizes: np.ndarray, steps: int = 350, batch: int = 160, rate: float = 0.02) -> None:
-        inputs, targets, continued = blocks_of(ids, sizes, self.start, self.size)
+    def _chances(self, targets: np.ndarray, given: np.ndarray) -> np.ndarray:
+        """Each distribution's chance of the targets; the first distribution is the given one."""
+        chances = self.emission[targets]
+        chances[:, :, 0] = given
+        return chances
+
+    def fit(
+        self, ids: np.ndarray, chances: np.ndarray, sizes: np.ndarray, steps: int = 350, batch: int = 160, rate: float = 0.02
+    ) -> None:
+        """Train on texts of ``sizes`` ids; ``chances`` is what the given distribution says of each id."""
+        inputs, targets, given, continued = blocks_of(ids, chances, sizes, self.start, self.size)
         before = np.roll(inputs, 1, axis=0)
         w, rng = self.weights, np.random.default_rng(11)
         moments = {name: [np.zeros_like(x), np.zeros_like(x)] for name, x in w.items()}
@@ -94,7 +121,7 @@ class AttentionModel:
             q, k, v = own @ w["query"], x @ w["key"], x @ w["value"]
             p = _softmax(q @ k.transpose(0, 2, 1) + self._mask(continued[rows]))
             mix = _softmax(p @ v + own @ w["last"] + w["shift"])
-            joint = mix * self.emission[goal]
+            joint = mix * self._chances(goal, given[rows])
             real = (goal < self.size)[:, :, None]
             duty = np.where(real, joint / np.maximum(joint.sum(axis=-1, keepdims=True), 1e-30), 0)
             dz = np.where(real, duty - mix, 0).astype(np.float32) / (batch * BLOCK)
@@ -132,7 +159,8 @@ class AttentionModel:
         """Work out each subword's query, key, value and mixture weights, and drop what only training needs."""
         w = self.weights
         e = w["embedding"]
-        self.tables = [e @ w["query"], e @ w["key"], e @ w["value"], e @ w["last"] + w["shift"]]
+        value = np.append(e @ w["value"], np.ones((len(e), 1), np.float32), axis=1)
+        self.tables = [e @ w["query"], e @ w["key"], value, e @ w["last"] + w["shift"]]
         floor = np.append(self.unigram, 1)[:, None]
         # A filler has probability one, so it adds nothing to a score.
         self.emission[-1] = 1
@@ -141,9 +169,9 @@ class AttentionModel:
         self.counts = self.weights = None
         return self
 
-    def score(self, ids: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def score(self, ids: np.ndarray, chances: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """The log10 probability of each text, every id counted once."""
-        inputs, targets, continued = blocks_of(ids, sizes, self.start, self.size)
+        inputs, targets, given, continued = blocks_of(ids, chances, sizes, self.start, self.size)
         query, key, value, last = self.tables
         found = np.empty(len(inputs))
         windows = lambda rows: np.concatenate([rows[:-1], rows[1:]], axis=1)
@@ -154,15 +182,12 @@ class AttentionModel:
             joined = inputs[at - 1 : at + BATCH] if at else np.concatenate([own[:1], own])
             p = query[own] @ windows(key[joined]).transpose(0, 2, 1)
             p += self.distances[continued[rows].astype(np.int8)]
-            p -= p.max(axis=-1, keepdims=True)
-            np.exp(p, out=p)
-            total = p.sum(axis=-1, keepdims=True)
-            mix = p @ windows(value[joined])
-            mix /= total
+            # The last column of the values is 1, so that of the sums is the attention's total.
+            mix = _weights(p) @ windows(value[joined])
+            mix = mix[:, :, :-1] / mix[:, :, -1:]
             mix += last[own]
-            mix -= mix.max(axis=-1, keepdims=True)
-            np.exp(mix, out=mix)
-            chance = np.einsum("bik,bik->bi", mix, self.emission[targets[rows]]) / mix.sum(axis=-1)
+            mix = _weights(mix)
+            chance = np.einsum("bik,bik->bi", mix, self._chances(targets[rows], given[rows])) / mix.sum(axis=-1)
             found[rows] = np.log10(chance, dtype=np.float64).sum(axis=1)
         out = np.zeros(len(sizes))
         full = np.flatnonzero(sizes)
