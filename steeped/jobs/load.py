@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from steeped import schema as S
-from steeped.operators.merges import BatchRejected, insert_missing, upsert
+from steeped.operators.merges import BatchRejected, held_rows, insert_missing, key_problems, upsert
 from steeped.operators.rollups import key_high_water_marks
 from steeped.plans import generate as G
 from steeped.plans import load as L
 from steeped.plans import menu as M
 from steeped.session import materialize, work_path
-from steeped.sources.csv import read_csv_text, write_stage_csv
+from steeped.sources.csv import read_csv_text, read_stage_csv, write_stage_csv
 from steeped.sources.tables import (
     table_is_empty,
     append_table,
@@ -156,25 +156,42 @@ def load_sales_batch(
     Returns (table_name, batch_accepted, rows_added) and records the new id
     high-water marks next to the tables.
     """
-    current = read_tables(spark, warehouse, S.MODEL_TABLES)
     numbered = M.number_menu(menu)
-    bad_prices = numbered.where(~M.price_is_money("unit_price")).limit(1).count()
-    rejected = [(n, False, 0) for n in LOAD_TARGETS]
-    schema = "table_name string, batch_accepted boolean, rows_added bigint"
-    if bad_prices:
-        return _report(spark, rejected, schema)
-    batch = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
-    products_after = upsert(current["products"], batch, ["product_id"])
-    resolved = M.resolve_ingredients(M.menu_to_recipe(numbered), current["inventory"])
+    if numbered.where(~M.price_is_money("unit_price")).limit(1).count():
+        return _rejected(spark)
+    products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
+    return _load_batch(spark, warehouse, products, M.menu_to_recipe(numbered), staged_orders, staged_lines, seed)
+
+
+BATCH_REPORT = "table_name string, batch_accepted boolean, rows_added bigint"
+
+
+def _rejected(spark: SparkSession) -> DataFrame:
+    return _report(spark, [(n, False, 0) for n in LOAD_TARGETS], BATCH_REPORT)
+
+
+def _load_batch(
+    spark: SparkSession,
+    warehouse: str,
+    products: DataFrame,
+    recipe: DataFrame,
+    staged_orders: DataFrame,
+    staged_lines: DataFrame,
+    seed: int,
+) -> DataFrame:
+    """Load cleaned products, their recipe by ingredient name, orders and lines; or reject all of them."""
+    current = read_tables(spark, warehouse, S.MODEL_TABLES)
+    products_after = upsert(current["products"], products, ["product_id"])
+    resolved = M.resolve_ingredients(recipe, current["inventory"])
     recipes_after = insert_missing(current["product_recipe"], resolved, ["product_id", "ingredient_id"])
     problems = L.batch_problems(
         staged_orders, staged_lines, current["shop_orders"], current["order_items"], products_after, current["employees"]
     ).collect()
     if problems:
         log.warning("sales batch rejected: %s", {r.problem: r.rows for r in problems})
-        return _report(spark, rejected, schema)
+        return _rejected(spark)
     added = {
-        "products": batch.join(current["products"].select("product_id"), "product_id", "left_anti").count(),
+        "products": products.join(current["products"].select("product_id"), "product_id", "left_anti").count(),
         "product_recipe": recipes_after.count() - current["product_recipe"].count(),
         "shop_orders": staged_orders.count(),
         "order_items": staged_lines.count(),
@@ -184,7 +201,36 @@ def load_sales_batch(
     append_table(L.assign_daily_cashier(staged_orders, current["employees"], seed), warehouse, "shop_orders")
     append_table(staged_lines, warehouse, "order_items")
     record_high_water_marks(spark, warehouse)
-    return _report(spark, [(n, True, int(added[n])) for n in LOAD_TARGETS], schema)
+    return _report(spark, [(n, True, int(added[n])) for n in LOAD_TARGETS], BATCH_REPORT)
+
+
+def load_staged_batch(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Load the menu and the staged sales under ``root`` into the model tables beside them (``load_sales_batch``)."""
+    staged = read_tables(spark, root, ("menu_rows", "staged_orders", "staged_order_items"))
+    return load_sales_batch(spark, root, *staged.values(), seed=seed)
+
+
+def resume_staged_batch(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
+    """Finish a ``load_staged_batch`` that stopped partway (``resume_sales_load``)."""
+    staged = read_tables(spark, root, ("menu_rows", "staged_orders", "staged_order_items"))
+    return resume_sales_load(spark, root, staged["staged_orders"], staged["staged_order_items"], seed, staged["menu_rows"])
+
+
+def load_stage_files(spark: SparkSession, root: str, stage: str | None = None, seed: int = 42) -> DataFrame:
+    """Load the four CSV files that ``seed_sales_stage`` writes into the model tables under ``root``.
+
+    ``stage`` is the folder of the files, by default ``sales_stage`` under
+    ``root``.  A value that does not parse fails the job before any write.  The
+    batch is rejected like one of ``load_sales_batch``, and also if a product
+    has no id or shares it.  Returns (table_name, batch_accepted, rows_added).
+    """
+    stage = stage or f"{root.rstrip('/')}/sales_stage"
+    products, recipe, orders, lines = (read_stage_csv(spark, f"{stage}/{name}", name) for name in S.STAGE_FILES)
+    problems = key_problems(products, ["product_id"])
+    if problems:
+        log.warning("staged products rejected: %s", problems)
+        return _rejected(spark)
+    return _load_batch(spark, root, products, recipe, orders, lines, seed)
 
 
 def record_high_water_marks(spark: SparkSession, warehouse: str) -> None:
@@ -206,50 +252,46 @@ def resume_sales_load(
 
     With ``menu``, its products are upserted and its recipe pairs inserted
     again first; both steps are idempotent, so whatever part of them was
-    already done is not repeated.  Staged rows whose id is already stored must
-    match the stored row (orders on id, date and total), else
-    ``BatchRejected`` is raised before writing.  Missing orders get the same
-    seeded cashier draw as the first attempt, so each date keeps one cashier.
+    already done is not repeated.  The batch must be the whole one and keep the
+    rules of ``load_sales_batch``, but that staged rows may be stored already
+    with the same values (orders: id, date and total).  Otherwise
+    ``BatchRejected`` is raised and no table changes.  Missing orders get the
+    same seeded cashier draw as the first attempt, so each date keeps one cashier.
     Returns (table_name, rows_already_loaded, rows_added).
     """
-    dimension_rows = []
-    if menu is not None:
-        dimension_rows = _reapply_menu(spark, warehouse, menu)
-    orders = read_table(spark, warehouse, "shop_orders")
-    lines = read_table(spark, warehouse, "order_items")
-    employees = read_table(spark, warehouse, "employees")
-    o_cols = S.STAGED_ORDERS.fieldNames()
-    l_cols = S.ORDER_ITEMS.fieldNames()
-    stored_o = orders.select(*o_cols)
-    stored_l = lines.select(*l_cols)
-    clash_o = staged_orders.join(stored_o.select("order_id"), "order_id", "left_semi").exceptAll(stored_o)
-    clash_l = staged_lines.join(stored_l.select("order_item_id"), "order_item_id", "left_semi").exceptAll(stored_l)
-    clashes = clash_o.limit(1).count() + clash_l.limit(1).count()
-    if clashes:
-        raise BatchRejected({"stored_row_differs": clashes})
-    missing_o = materialize(staged_orders.join(stored_o.select("order_id"), "order_id", "left_anti"))
-    missing_l = materialize(staged_lines.join(stored_l.select("order_item_id"), "order_item_id", "left_anti"))
-    counts = {
-        "shop_orders": (staged_orders.count() - missing_o.count(), missing_o.count()),
-        "order_items": (staged_lines.count() - missing_l.count(), missing_l.count()),
-    }
-    append_table(L.assign_daily_cashier(missing_o, employees, seed), warehouse, "shop_orders")
-    append_table(missing_l, warehouse, "order_items")
+    current = read_tables(spark, warehouse, S.MODEL_TABLES)
+    after, dimension_rows = _menu_changes(current, menu) if menu is not None else ({}, [])
+    problems = L.batch_problems(
+        staged_orders,
+        staged_lines,
+        current["shop_orders"],
+        current["order_items"],
+        after.get("products", current["products"]),
+        current["employees"],
+        resumed=True,
+    ).collect()
+    if problems:
+        raise BatchRejected({r.problem: r.rows for r in problems})
+    missing, rows = {}, []
+    for name, staged, key in (("shop_orders", staged_orders, "order_id"), ("order_items", staged_lines, "order_item_id")):
+        held = held_rows(current[name].select(key), staged, [key])
+        missing[name] = materialize(staged.join(held, key, "left_anti"), "missing")
+        n = missing[name].count()
+        rows.append((name, staged.count() - n, n))
+    for name, table in after.items():
+        replace_table(table, warehouse, name)
+    append_table(L.assign_daily_cashier(missing["shop_orders"], current["employees"], seed), warehouse, "shop_orders")
+    append_table(missing["order_items"], warehouse, "order_items")
     record_high_water_marks(spark, warehouse)
-    return _report(
-        spark,
-        dimension_rows + [(n, int(a), int(b)) for n, (a, b) in counts.items()],
-        "table_name string, rows_already_loaded bigint, rows_added bigint",
-    )
+    return _report(spark, dimension_rows + rows, "table_name string, rows_already_loaded bigint, rows_added bigint")
 
 
-def _reapply_menu(spark: SparkSession, warehouse: str, menu: DataFrame) -> list[tuple]:
-    """Upsert the menu's products and insert its missing recipe pairs again.
+def _menu_changes(current: dict[str, DataFrame], menu: DataFrame) -> tuple[dict[str, DataFrame], list[tuple]]:
+    """The tables that the menu's products and recipe pairs change, as they will be, without writing them.
 
-    Reports, per table, the batch rows already stored as they are and the rows
-    written now (changed or new products, new recipe pairs).
+    Also reports, per table, the batch rows already stored as they are and the
+    rows still to write (changed or new products, new recipe pairs).
     """
-    current = read_tables(spark, warehouse, ("products", "product_recipe", "inventory"))
     numbered = M.number_menu(menu)
     if numbered.where(~M.price_is_money("unit_price")).limit(1).count():
         raise BatchRejected({"menu_bad_price": 1})
@@ -260,20 +302,18 @@ def _reapply_menu(spark: SparkSession, warehouse: str, menu: DataFrame) -> list[
     pairs = resolved.select("product_id", "ingredient_id").distinct().count()
     recipes_after = insert_missing(current["product_recipe"], resolved, ["product_id", "ingredient_id"])
     new_pairs = recipes_after.count() - current["product_recipe"].count()
+    after = {}
     if changed:
-        replace_table(upsert(stored, batch, ["product_id"]), warehouse, "products")
+        after["products"] = upsert(stored, batch, ["product_id"])
     if new_pairs:
-        replace_table(recipes_after, warehouse, "product_recipe")
-    return [("products", batch.count() - changed, changed), ("product_recipe", pairs - new_pairs, new_pairs)]
+        after["product_recipe"] = recipes_after
+    return after, [("products", batch.count() - changed, changed), ("product_recipe", pairs - new_pairs, new_pairs)]
 
 
 # ---------------------------------------------------------------------------
 # Seeding
 # ---------------------------------------------------------------------------
 
-STAGE_FILES = ("products_stage", "product_recipe_stage", "orders_stage", "order_items_stage")
-
-
 def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Clean the menu under ``root``, generate a sales year from it and write four staging CSVs.
 
@@ -291,7 +331,7 @@ def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, see
         "order_items_stage": items,
     }
     parts = []
-    for name in STAGE_FILES:
+    for name in S.STAGE_FILES:
         write_stage_csv(stages[name], f"{out}/{name}")
         text = read_csv_text(spark, f"{out}/{name}", stages[name].columns)
         parts.append(text.agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("file_name"), "rows"))

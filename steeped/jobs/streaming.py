@@ -8,10 +8,12 @@ the streaming checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from steeped import schema as S
-from steeped.sources.tables import read_table
+from steeped.operators.merges import held_rows
+from steeped.plans.load import assign_daily_cashier
+from steeped.session import materialize
+from steeped.sources.tables import append_table, read_table
 from steeped.streaming import ingest as I
 
 
@@ -49,14 +51,15 @@ def stream_order_ingest(
     files_per_batch: int | None = None,
     state_partitions: int | None = None,
 ) -> DataFrame:
-    """Ingest landed staged orders into the order history; returns the accepted orders.
+    """Sort landed staged orders into accepted and rejected ones; returns the accepted orders.
 
     Per-id versions are kept in streaming state.  After the stream has caught
     up, accepted orders (complete, one version, id not yet in the history's
     ``shop_orders``) are written to ``<state>/accepted`` and rejected ids with
     their reason to ``<state>/quarantine``; both are rewritten from the state
     on every run, so a restart or a later conflicting row never leaves a
-    wrong or repeated row behind.
+    wrong or repeated row behind.  ``append_ingested`` then adds the accepted
+    orders to the history.
     """
     stream = I.read_landing(spark, landing, S.STAGED_ORDERS, files_per_batch)
     I.run_to_end(spark, I.order_variants(stream), f"{state}/versions", f"{state}/checkpoint", state_partitions)
@@ -67,14 +70,20 @@ def stream_order_ingest(
     return spark.read.schema(S.STAGED_ORDERS).parquet(f"{state}/accepted")
 
 
-def publish_ingested(spark: SparkSession, state: str, history_root: str) -> None:
-    """Write the accepted orders as the history's ``ingested_orders`` table (no cashier yet).
+def append_ingested(spark: SparkSession, state: str, history_root: str, seed: int = 42) -> int:
+    """Close the ingest: append the accepted orders to ``shop_orders``, each with its date's cashier.
 
-    The table is rewritten from the accepted set each time, so publishing
-    again after a restart adds nothing twice.  The order history is
-    ``shop_orders`` together with ``ingested_orders``.
+    Call it once the staged files have all landed.  Until then the history stays
+    as it is, since a later row may still conflict with an accepted order.
+    Orders already in the history are not appended again, so the step can be
+    repeated after a crash.  Returns the number of orders appended.
     """
     accepted = spark.read.schema(S.STAGED_ORDERS).parquet(f"{state}/accepted")
-    accepted.withColumn("employee_id", F.lit(None).cast("bigint")).write.mode("overwrite").parquet(
-        f"{history_root.rstrip('/')}/ingested_orders.parquet"
-    )
+    history = read_table(spark, history_root, "shop_orders")
+    held = held_rows(history.select("order_id"), accepted, ["order_id"])
+    missing = materialize(accepted.join(held, "order_id", "left_anti"), "ingested")
+    n = missing.count()
+    if n:
+        employees = read_table(spark, history_root, "employees")
+        append_table(assign_daily_cashier(missing, employees, seed), history_root, "shop_orders")
+    return n

@@ -31,6 +31,16 @@ def _any_null(keys: Sequence[str]):
     return cond
 
 
+def held_rows(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``target`` whose key is in ``batch``.
+
+    The batch is the side to broadcast when it is small, so that checking it
+    against a long history only scans the history.
+    """
+    keys = list(keys)
+    return target.join(batch.select(*keys).distinct(), keys, "left_semi")
+
+
 def key_problems(batch: DataFrame, keys: Sequence[str], target: DataFrame | None = None) -> dict[str, int]:
     """Count batch rows with a NULL key, keys repeated in the batch and keys already in ``target``.
 
@@ -44,7 +54,8 @@ def key_problems(batch: DataFrame, keys: Sequence[str], target: DataFrame | None
     )
     parts = [null_keys, repeats]
     if target is not None:
-        clashes = keyed.join(target.select(*keys), keys, "left_semi").select(F.lit("existing_key").alias("problem"))
+        held = held_rows(target.select(*keys), keyed, keys)
+        clashes = keyed.join(held, keys, "left_semi").select(F.lit("existing_key").alias("problem"))
         parts.append(clashes)
     union = parts[0]
     for p in parts[1:]:

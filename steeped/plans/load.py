@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from steeped import schema as S
 from steeped.functions.draws import keyed_draw
+from steeped.operators.merges import held_rows
 from steeped.operators.sequence import assign_dense_ids
 
 
@@ -119,7 +120,7 @@ def quarantine_orders(staged: DataFrame, orders: DataFrame) -> DataFrame:
     cols = S.STAGED_ORDERS.fieldNames()
     distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     variants = distinct.groupBy("order_id").agg(F.count(F.lit(1)).alias("_variants"))
-    loaded = orders.select("order_id").distinct().withColumn("_loaded", F.lit(True))
+    loaded = held_rows(orders.select("order_id"), distinct, ["order_id"]).distinct().withColumn("_loaded", F.lit(True))
     flagged = distinct.join(variants, "order_id", "left").join(loaded, "order_id", "left")
     reason = (
         F.when(_any([F.col(c).isNull() for c in cols]), F.lit("null_field"))
@@ -140,7 +141,8 @@ def quarantine_lines(
     cols = S.ORDER_ITEMS.fieldNames()
     distinct = staged_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     variants = distinct.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_variants"))
-    loaded = lines.select("order_item_id").distinct().withColumn("_loaded", F.lit(True))
+    held = held_rows(lines.select("order_item_id"), distinct, ["order_item_id"])
+    loaded = held.distinct().withColumn("_loaded", F.lit(True))
     ok_orders = accepted_orders.select("order_id").distinct().withColumn("_order_ok", F.lit(True))
     known = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
     flagged = (
@@ -159,6 +161,13 @@ def quarantine_lines(
     return flagged.select(*cols, "copies", reason.alias("reason"))
 
 
+def _already_stored(staged: DataFrame, stored: DataFrame, key: str, resumed: bool) -> DataFrame:
+    """Staged rows whose ``key`` is stored; in a resumed load, only those that differ from the stored row."""
+    held = held_rows(stored.select(*staged.columns), staged, [key])
+    rows = staged.subtract(held) if resumed else staged
+    return rows.join(held.select(key), key, "left_semi")
+
+
 def batch_problems(
     staged_orders: DataFrame,
     staged_lines: DataFrame,
@@ -166,16 +175,21 @@ def batch_problems(
     lines: DataFrame,
     products_after: DataFrame,
     employees: DataFrame,
+    resumed: bool = False,
 ) -> DataFrame:
-    """Counts of every reason a sales batch is rejected, as (problem, rows); empty when valid."""
+    """Counts of every reason a sales batch is rejected, as (problem, rows); empty when valid.
+
+    A ``resumed`` load may hold rows that are already stored with the same values.
+    """
     o_cols, l_cols = S.STAGED_ORDERS.fieldNames(), S.ORDER_ITEMS.fieldNames()
+    staged_orders, staged_lines = staged_orders.select(*o_cols), staged_lines.select(*l_cols)
     checks = [
         staged_orders.where(_any([F.col(c).isNull() for c in o_cols])).select(F.lit("order_null_field").alias("problem")),
         staged_lines.where(_any([F.col(c).isNull() for c in l_cols])).select(F.lit("line_null_field").alias("problem")),
         staged_orders.groupBy("order_id").count().where(F.col("count") > 1).select(F.lit("order_repeated_id").alias("problem")),
         staged_lines.groupBy("order_item_id").count().where(F.col("count") > 1).select(F.lit("line_repeated_id").alias("problem")),
-        staged_orders.join(orders.select("order_id"), "order_id", "left_semi").select(F.lit("order_id_exists").alias("problem")),
-        staged_lines.join(lines.select("order_item_id"), "order_item_id", "left_semi").select(F.lit("line_id_exists").alias("problem")),
+        _already_stored(staged_orders, orders, "order_id", resumed).select(F.lit("order_id_exists").alias("problem")),
+        _already_stored(staged_lines, lines, "order_item_id", resumed).select(F.lit("line_id_exists").alias("problem")),
         staged_lines.join(staged_orders.select("order_id"), "order_id", "left_anti").select(F.lit("line_unknown_order").alias("problem")),
         staged_lines.join(products_after.select("product_id"), "product_id", "left_anti").select(F.lit("line_unknown_product").alias("problem")),
     ]

@@ -85,6 +85,14 @@ TABLES: dict[str, T.StructType] = {
     "menu_rows": MENU_ROWS,
 }
 
+# Files of a staged load and their columns.
+STAGE_FILES: dict[str, T.StructType] = {
+    "products_stage": PRODUCTS_STAGE,
+    "product_recipe_stage": RECIPE_STAGE,
+    "orders_stage": STAGED_ORDERS,
+    "order_items_stage": STAGED_ORDER_ITEMS,
+}
+
 DIMENSION_TABLES = ("employees", "products", "inventory", "product_recipe")
 
 PRIMARY_KEYS: dict[str, tuple[str, ...]] = {

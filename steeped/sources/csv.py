@@ -16,9 +16,10 @@ from pyspark.sql import types as T
 
 from steeped import schema as S
 from steeped.operators.sequence import assign_dense_ids
+from steeped.session import materialize
 
 # Reader options that keep cells exactly as written: no trimming, empty
-# unquoted fields as NULL, quoted empty fields as the empty string.
+# fields, quoted or not, as NULL.
 _TEXT_OPTIONS = {
     "header": "true",
     "inferSchema": "false",
@@ -83,13 +84,16 @@ def read_csv_text(spark: SparkSession, path: str, columns: list[str]) -> DataFra
 
 
 def read_stage_csv(spark: SparkSession, path: str, stage: str = "staged_order_items") -> DataFrame:
-    """Bulk-load a staging CSV into the typed columns of ``stage``, bound by position.
+    """Bulk-load a staging CSV into the typed columns of the table or staging file ``stage``, bound by position.
 
     The header must name the columns in order, and any non-empty field that
-    does not parse as its type fails the load; empty fields become NULL.
+    does not parse as its type fails the load; empty fields become NULL.  The
+    typed rows are written once, since a query that reads some of the columns
+    would leave the others unparsed.
     """
-    return (
-        spark.read.schema(S.TABLES[stage])
+    typed = (
+        spark.read.schema((S.TABLES | S.STAGE_FILES)[stage])
         .options(header="true", mode="FAILFAST", enforceSchema="false", nullValue="")
         .csv(path)
     )
+    return materialize(typed, "stage-csv")

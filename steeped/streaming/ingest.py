@@ -25,6 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from steeped import schema as S
+from steeped.operators.merges import held_rows
 from steeped.session import checkpoint_dir
 
 EPOCH = "_batch"
@@ -129,14 +130,18 @@ UNITS_COLUMNS = ("product_id", "units", "revenue")
 
 
 def order_variants(orders: DataFrame) -> DataFrame:
-    """Per staged order id: its distinct (date, total) versions and whether any has a NULL.
+    """Per staged order id: its smallest and largest (date, total) version and whether any has a NULL.
+
+    Both are equal when there is one version, so the state of an id stays small
+    however many versions arrive.
 
     An id is loadable only when it has exactly one version and that version is
     complete; a later conflicting row turns an earlier acceptance into a
     rejection, so acceptance is decided from this state, not per batch.
     """
     return orders.groupBy("order_id").agg(
-        F.collect_set(F.struct("order_date", "total_amount")).alias("versions"),
+        F.min(F.struct("order_date", "total_amount")).alias("first_version"),
+        F.max(F.struct("order_date", "total_amount")).alias("last_version"),
         F.max(
             (F.col("order_id").isNull() | F.col("order_date").isNull() | F.col("total_amount").isNull()).cast("int")
         ).alias("has_null"),
@@ -144,23 +149,23 @@ def order_variants(orders: DataFrame) -> DataFrame:
 
 
 VARIANT_KEYS = ("order_id",)
-VARIANT_COLUMNS = ("order_id", "versions", "has_null")
+VARIANT_COLUMNS = ("order_id", "first_version", "last_version", "has_null")
 
 
 def split_ingested(variants: DataFrame, history: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Accepted staged orders and rejected ids with a reason, from the per-id state."""
-    loaded = history.select("order_id").distinct().withColumn("_loaded", F.lit(True))
+    loaded = held_rows(history.select("order_id"), variants, ["order_id"]).distinct().withColumn("_loaded", F.lit(True))
     flagged = variants.join(loaded, "order_id", "left")
     reason = (
         F.when(F.col("has_null") == 1, F.lit("null_field"))
-        .when(F.size("versions") > 1, F.lit("conflicting_id"))
+        .when(~F.col("first_version").eqNullSafe(F.col("last_version")), F.lit("conflicting_id"))
         .when(F.col("_loaded"), F.lit("id_exists"))
     )
     marked = flagged.withColumn("reason", reason)
     accepted = marked.where(F.col("reason").isNull()).select(
         "order_id",
-        F.col("versions")[0]["order_date"].alias("order_date"),
-        F.col("versions")[0]["total_amount"].alias("total_amount"),
+        "first_version.order_date",
+        "first_version.total_amount",
     )
-    rejected = marked.where(F.col("reason").isNotNull()).select("order_id", "reason", "versions")
+    rejected = marked.where(F.col("reason").isNotNull()).select("order_id", "reason", "first_version", "last_version")
     return accepted, rejected

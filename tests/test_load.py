@@ -115,6 +115,8 @@ def test_resume_finishes_without_repeats(spark, scratch):
     wh = write_root(spark, os.path.join(scratch, "wh"))
     o, li = batch(spark, GOOD_ORDERS, GOOD_LINES)
     employees = read_table(spark, wh, "employees")
+    # The first attempt stored the menu's products and one order before it stopped.
+    spark.createDataFrame([(5, "lid tea", D("2.00"))], S.PRODUCTS).write.mode("append").parquet(f"{wh}/products.parquet")
     half = L.assign_daily_cashier(o.where("order_id = 10"), employees)
     half.write.mode("append").parquet(f"{wh}/shop_orders.parquet")
     report = {r.table_name: (r.rows_already_loaded, r.rows_added) for r in J.resume_sales_load(spark, wh, o, li).collect()}
@@ -184,3 +186,30 @@ def test_resume_with_a_bad_menu_changes_nothing(spark, scratch):
         J.resume_sales_load(spark, wh, o, li, menu=bad_menu)
     after = {n: sorted(map(tuple, read_table(spark, wh, n).collect()), key=repr) for n in S.MODEL_TABLES}
     assert before == after
+
+
+@pytest.mark.parametrize(
+    "orders, lines, problem",
+    [
+        (GOOD_ORDERS, GOOD_LINES + [(22, 999, 1, 1, D("5.50"))], "line_unknown_order"),
+        (GOOD_ORDERS + GOOD_ORDERS[:1], GOOD_LINES, "order_repeated_id"),
+        (GOOD_ORDERS, GOOD_LINES + [(22, 10, 77, 1, D("5.50"))], "line_unknown_product"),
+        (GOOD_ORDERS + [(1, datetime(2025, 10, 1, 9, 0), D("1.00"))], GOOD_LINES, "order_id_exists"),
+    ],
+)
+def test_resume_of_an_invalid_batch_changes_nothing(spark, scratch, orders, lines, problem):
+    wh = write_root(spark, os.path.join(scratch, "wh"))
+    state = lambda: {n: sorted(map(tuple, read_table(spark, wh, n).collect()), key=repr) for n in S.MODEL_TABLES}
+    before = state()
+    with pytest.raises(BatchRejected) as error:
+        J.resume_sales_load(spark, wh, *batch(spark, orders, lines), menu=menu(spark, GOOD_MENU))
+    assert set(error.value.problems) == {problem}
+    assert state() == before
+
+
+def test_staged_tables_load_in_place_and_resume(spark, scratch):
+    rows = {**ROWS, "menu_rows": GOOD_MENU, "staged_orders": GOOD_ORDERS, "staged_order_items": GOOD_LINES}
+    root = write_root(spark, os.path.join(scratch, "shop"), rows)
+    assert all(r.batch_accepted for r in J.load_staged_batch(spark, root).collect())
+    assert count(spark, root, "order_items") == len(ROWS["order_items"]) + 2
+    assert all(r.rows_added == 0 for r in J.resume_staged_batch(spark, root).collect())

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from steeped import schema as S
 from steeped.jobs import load as J
 from steeped.sources.csv import read_csv_text, read_stage_csv
 from steeped.sources.tables import read_table
@@ -50,3 +52,25 @@ def test_seeded_shop_is_consistent(spark, scratch):
     lines = read_table(spark, wh, "order_items")
     assert lines.join(orders, "order_id", "left_anti").count() == 0
     assert read_table(spark, wh, "product_recipe").count() == 5 + 1
+
+
+def test_stage_files_load_into_the_shop(spark, scratch):
+    root = shop(spark, os.path.join(scratch, "shop"))
+    stage = os.path.join(root, "sales_stage")
+    # Ids of a generated year start at 1, so the shop has no orders yet.
+    for name in ("shop_orders", "order_items", "modifications"):
+        spark.createDataFrame([], S.TABLES[name]).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
+    files = {r.file_name: r.rows for r in J.seed_sales_stage(spark, root, stage).collect()}
+    report = {r.table_name: (r.batch_accepted, r.rows_added) for r in J.load_stage_files(spark, root).collect()}
+    assert report["shop_orders"] == (True, files["orders_stage"]) and report["order_items"] == (True, files["order_items_stage"])
+    assert read_table(spark, root, "order_items").count() == files["order_items_stage"]
+    again = J.load_stage_files(spark, root).collect()
+    assert not any(r.batch_accepted or r.rows_added for r in again)
+
+
+def test_a_bad_value_fails_the_stage_load_whatever_is_read(spark, scratch):
+    path = os.path.join(scratch, "bad.csv")
+    with open(path, "w") as f:
+        f.write("order_item_id,order_id,product_id,quantity,unit_price_at_sale\n1,1,1,x,1.00\n")
+    with pytest.raises(Exception, match="MALFORMED_RECORD"):
+        read_stage_csv(spark, path, "order_items_stage").count()

@@ -8,6 +8,7 @@ from decimal import Decimal as D
 
 from steeped import schema as S
 from steeped.jobs import streaming as J
+from steeped.sources.tables import read_table
 from tests.fixtures import write_root
 
 # Invented staged orders: repeats, a late row, NULLs and a conflicting id.
@@ -54,6 +55,34 @@ def test_order_ingest_rejects_late_conflicts(spark, scratch):
     assert sorted(r.order_id for r in accepted.collect()) == [100, 101, 102]
     reasons = {r.order_id: r.reason for r in spark.read.parquet(f"{base}/state/quarantine").collect()}
     assert reasons == {103: "null_field", 104: "null_field", 105: "conflicting_id", 1: "id_exists"}
-    J.publish_ingested(spark, f"{base}/state", history)
-    J.publish_ingested(spark, f"{base}/state", history)
-    assert spark.read.parquet(f"{history}/ingested_orders.parquet").count() == 3
+
+
+def test_closing_the_ingest_appends_surviving_orders_once(spark, scratch):
+    history = write_root(spark, os.path.join(scratch, "history"))
+    base = os.path.join(scratch, "ingest")
+    land(spark, f"{base}/landing", STAGED, 2)
+    J.stream_order_ingest(spark, f"{base}/landing", f"{base}/state", history)
+    # A later row gives order 101 another total, which revokes it.
+    land(spark, f"{base}/landing", [(101, datetime(2025, 10, 1, 9, 40), D("8.25"))], 1, first=2)
+    J.stream_order_ingest(spark, f"{base}/landing", f"{base}/state", history)
+    assert J.append_ingested(spark, f"{base}/state", history) == 2
+    assert J.append_ingested(spark, f"{base}/state", history) == 0
+    stored = read_table(spark, history, "shop_orders").where("order_id >= 100").collect()
+    assert sorted((r.order_id, r.total_amount) for r in stored) == [(100, D("5.00")), (102, D("3.00"))]
+    assert all(r.employee_id is not None for r in stored)
+
+
+def test_units_by_product_counts_each_line_once(spark, scratch):
+    lines = [
+        (1, 1, 7, 2, D("3.00")),
+        (1, 1, 7, 2, D("3.00")),  # repeated row
+        (2, 1, 7, 1, D("2.50")),
+        (3, 2, 8, None, D("1.00")),
+        (4, 2, 8, 4, D("1.00")),
+        (5, 3, 9, 1, None),
+    ]
+    base = os.path.join(scratch, "units")
+    for i, part in enumerate((lines[:1] + lines[3:], lines[1:3])):
+        spark.createDataFrame(part, S.STAGED_ORDER_ITEMS).write.parquet(f"{base}/landing/piece={i}")
+        result = J.stream_units_by_product(spark, f"{base}/landing", f"{base}/state")
+    assert [tuple(r) for r in result.collect()] == [(7, 3, D("8.50")), (8, 4, D("4.00"))]
