@@ -14,6 +14,7 @@ as further context: windows of two blocks overlap by one.
 from __future__ import annotations
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
 #: Subwords that a window scores; its context reaches back through as many more.
 BLOCK = 16
@@ -21,6 +22,10 @@ BLOCK = 16
 BATCH = 384
 #: Share of the whole corpus's subword frequencies in every prediction.
 FLOOR = 0.02
+#: The scores of the mixtures lie within this distance of 0, so that their exponentials stay finite.
+MOST = 60.0
+#: A 32-bit float's exponent starts at bit 23, with 127 for 1: ``ONE + STEP * x`` read as a float is about ``exp(x)``.
+ONE, STEP = np.float32(127 << 23), np.float32((1 << 23) / np.log(2))
 
 
 def _softmax(x: np.ndarray) -> np.ndarray:
@@ -29,15 +34,11 @@ def _softmax(x: np.ndarray) -> np.ndarray:
 
 
 def _weights(x: np.ndarray) -> np.ndarray:
-    """Weights in proportion to about ``exp(x)``, the largest near 1; overwrites ``x``.
+    """About ``exp`` of numbers given as ``ONE + STEP * number``; overwrites ``x``.
 
     Exact at powers of two and linear between them, at most 6% off and several times
     faster than the exact function.  What is divided by their sum is still a distribution.
     """
-    x -= x.max(axis=-1, keepdims=True)
-    # A 32-bit float's exponent starts at bit 23, with 127 for 1.
-    x *= np.float32((1 << 23) / np.log(2))
-    x += np.float32(127 << 23)
     return np.maximum(x, 0, out=x).astype(np.int32).view(np.float32)
 
 
@@ -159,13 +160,14 @@ class AttentionModel:
         """Work out each subword's query, key, value and mixture weights, and drop what only training needs."""
         w = self.weights
         e = w["embedding"]
-        value = np.append(e @ w["value"], np.ones((len(e), 1), np.float32), axis=1)
-        self.tables = [e @ w["query"], e @ w["key"], value, e @ w["last"] + w["shift"]]
+        limited = lambda x: np.clip(x, -MOST / 2, MOST / 2) * STEP
+        value = np.append(limited(e @ w["value"]), np.ones((len(e), 1), np.float32), axis=1)
+        self.tables = [e @ w["query"] * STEP, e @ w["key"], value, limited(e @ w["last"] + w["shift"]) + ONE]
         floor = np.append(self.unigram, 1)[:, None]
         # A filler has probability one, so it adds nothing to a score.
         self.emission[-1] = 1
         self.emission = ((1 - FLOOR) * self.emission + FLOOR * floor).astype(np.float32)
-        self.distances = self._mask(np.array([False, True]))
+        self.distances = self._mask(np.array([False, True])) * STEP
         self.counts = self.weights = None
         return self
 
@@ -174,20 +176,23 @@ class AttentionModel:
         inputs, targets, given, continued = blocks_of(ids, chances, sizes, self.start, self.size)
         query, key, value, last = self.tables
         found = np.empty(len(inputs))
-        windows = lambda rows: np.concatenate([rows[:-1], rows[1:]], axis=1)
+        # A view of each block with the one before it, as columns.
+        windows = lambda rows: sliding_window_view(rows.reshape(-1, rows.shape[-1]), 2 * BLOCK, axis=0)[::BLOCK]
         for at in range(0, len(inputs), BATCH):
             rows = slice(at, at + BATCH)
             own = inputs[rows]
             # The first block of all continues none, so any block may stand before it.
             joined = inputs[at - 1 : at + BATCH] if at else np.concatenate([own[:1], own])
-            p = query[own] @ windows(key[joined]).transpose(0, 2, 1)
+            p = query[own] @ windows(key[joined])
             p += self.distances[continued[rows].astype(np.int8)]
+            p += ONE - p.max(axis=-1, keepdims=True)
             # The last column of the values is 1, so that of the sums is the attention's total.
-            mix = _weights(p) @ windows(value[joined])
+            mix = _weights(p) @ windows(value[joined]).transpose(0, 2, 1)
             mix = mix[:, :, :-1] / mix[:, :, -1:]
             mix += last[own]
             mix = _weights(mix)
-            chance = np.einsum("bik,bik->bi", mix, self._chances(targets[rows], given[rows])) / mix.sum(axis=-1)
+            chance = np.einsum("bik,bik->bi", mix, self._chances(targets[rows], given[rows]))
+            chance /= np.einsum("bik->bi", mix)
             found[rows] = np.log10(chance, dtype=np.float64).sum(axis=1)
         out = np.zeros(len(sizes))
         full = np.flatnonzero(sizes)
