@@ -134,12 +134,16 @@ def resolve_ingredients(recipe_stage: DataFrame, inventory: DataFrame) -> DataFr
     )
 
 
-def quarantine_menu(numbered: DataFrame) -> DataFrame:
-    """Status per menu row: rejected for ``bad_price`` (checked first) or ``empty_name``, else accepted."""
-    reason = (
-        F.when(~price_is_money("unit_price"), F.lit("bad_price"))
-        .when(F.coalesce(strip("product_name"), F.lit("")) == F.lit(""), F.lit("empty_name"))
+def rejection_reason() -> F.Column:
+    """Why a menu row is rejected: ``bad_price`` (checked first) or ``empty_name``; NULL if it is not."""
+    return F.when(~price_is_money("unit_price"), F.lit("bad_price")).when(
+        F.coalesce(strip("product_name"), F.lit("")) == F.lit(""), F.lit("empty_name")
     )
+
+
+def quarantine_menu(numbered: DataFrame) -> DataFrame:
+    """Status per menu row, rejected or accepted, with the reason of a rejection."""
+    reason = rejection_reason()
     return numbered.select(
         "source_pos",
         F.when(reason.isNull(), F.lit("accepted")).otherwise(F.lit("rejected")).alias("status"),
