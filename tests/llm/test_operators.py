@@ -187,6 +187,20 @@ def test_vectors_are_linked_as_by_brute_force(spark):
     assert all((found[i].n_links, found[i].component_id, found[i].kept) == (0, i, True) for i in range(1000, 1005))
 
 
+@pytest.mark.parametrize("window", [1024, 16])
+def test_similar_vectors_are_found_in_a_large_label_that_shares_a_direction(spark, window):
+    rng = np.random.default_rng(8)
+    unit = lambda x: x / np.linalg.norm(x, axis=-1, keepdims=True)
+    x = unit(2 * unit(rng.standard_normal(64)) + unit(rng.standard_normal((12000, 64))))
+    # Each of the last 1,000 is close to one of the first.
+    x[-1000:] = unit(x[:1000] + 0.34 * unit(rng.standard_normal((1000, 64))))
+    rows = spark.createDataFrame([(i, 0, v.tolist()) for i, v in enumerate(x)], "vec_id bigint, label int, embedding array<double>")
+    found = {r.vec_id: r.component_id for r in vectors.near_duplicate_vectors(rows, window=window).collect()}
+    pairs = np.flatnonzero(np.einsum("ij,ij->i", x[:1000], x[-1000:]) >= 0.93)
+    assert len(pairs) > 900
+    assert np.mean([found[i] == found[11000 + i] for i in pairs]) >= (1 if window == 1024 else 0.99)
+
+
 def test_main_text_leaves_out_the_frame(spark):
     rng = random.Random(7)
     rows, want = [], []
