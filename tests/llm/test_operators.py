@@ -15,6 +15,7 @@ import xxhash
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from steeped.llm import extraction, language, line_rules, lm_score, mixing, packing, repeats, simhash, vectors, warc
 from steeped.llm.components import connected
 from steeped.llm.tokens import vocabulary_path
@@ -157,6 +158,20 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert np.mean([r.lang == r.lang_pred for r in found if r.doc_id < 900]) > 0.95
 
 
+def test_documents_without_languages_are_kept_and_labelled_where_possible(spark):
+    rng = random.Random(9)
+    letters = {"en": "thewandig", "fr": "éauxleoir"}
+    rows = [(i, prose(rng, 40, letters[lang]), lang) for i, lang in enumerate(["en", "fr"] * 30)]
+    rows += [(900, None, None), (901, "12 !", None), (902, "é", None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, lang string")
+    stage = lambda docs: {r.doc_id: r.lang for r in corpus_pipeline.keep_known_languages(spark, docs, "").collect()}
+    unlabelled = F.when(F.col("doc_id") < 40, F.col("lang"))
+    assert stage(docs.withColumn("lang", F.lit(None).cast("string"))) == dict.fromkeys([*range(60), 902])
+    found = stage(docs.withColumn("lang", unlabelled))
+    assert found.keys() == {*range(60), 902}
+    assert [found[i] for i in range(60)] == [lang for _, _, lang in rows[:60]]
+
+
 def test_archives_round_trip(spark, scratch):
     pages = ["<p>é</p>" * 3000, "x", None, "x", "", "0\r\n\r\nWARC/1.1\r\n\r\n", "<p>é</p>" * 3000]
     rows = spark.createDataFrame(list(enumerate(pages)), "page_id bigint, html string").withColumn("url", F.lit(None))
