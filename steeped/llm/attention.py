@@ -17,9 +17,9 @@ import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 #: Subwords that a window scores; its context reaches back through as many more.
-BLOCK = 16
+BLOCK = 32
 #: Blocks that are scored in one batch, so that its arrays stay in the processor's cache.
-BATCH = 384
+BATCH = 192
 #: Share of the whole corpus's subword frequencies in every prediction.
 FLOOR = 0.02
 #: The scores of the mixtures lie within this distance of 0, so that their exponentials stay finite.
@@ -70,7 +70,7 @@ def blocks_of(
 class AttentionModel:
     """Trained on id sequences over a vocabulary whose corpus frequencies are given."""
 
-    def __init__(self, frequencies: np.ndarray, width: int = 24, mixtures: int = 32, seed: int = 7):
+    def __init__(self, frequencies: np.ndarray, width: int = 24, mixtures: int = 48, seed: int = 7):
         rng, size = np.random.default_rng(seed), len(frequencies)
         self.size, self.start = size, size
         self.unigram = ((frequencies + 1) / (frequencies.sum() + size)).astype(np.float32)

@@ -17,6 +17,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from steeped.llm import extraction, language, line_rules, lm_score, mixing, packing, repeats, simhash, vectors, warc
+from steeped.llm.attention import AttentionModel
 from steeped.llm.components import connected
 from steeped.llm.tokens import vocabulary_path
 
@@ -231,6 +232,15 @@ def test_main_text_leaves_out_the_frame(spark):
     assert found[500] == found[501] == ""
 
 
+def test_a_subword_depends_on_those_far_before_it():
+    model = AttentionModel(np.ones(50)).freeze()
+    ids = np.random.default_rng(10).integers(0, 50, 64).astype(np.int32)
+    changed = ids.copy()
+    changed[20] = (ids[20] + 1) % 50
+    last = lambda x: np.subtract(*(model.score(x[:n], np.full(n, 0.01, np.float32), np.array([n]))[0] for n in (64, 63)))
+    assert abs(last(ids) - last(changed)) > 1e-5
+
+
 def test_scores_follow_word_counts_and_prefer_known_prose(docs, texts):
     marked = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 7, 2))
     rows = lm_score.score_texts(marked, vocabulary_path("word_bpe_49k.json")).collect()
