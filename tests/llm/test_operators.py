@@ -241,6 +241,17 @@ def test_a_subword_depends_on_those_far_before_it():
     assert abs(last(ids) - last(changed)) > 1e-5
 
 
+def test_rare_words_score_by_their_counts(spark):
+    rng = random.Random(11)
+    # Too rare for the table of frequent words: one in over 200,000.
+    texts = [prose(rng, 2000, "abcd") for _ in range(250)]
+    rows = [(i, t + (" zyxwvq" if i == 7 else ""), False) for i, t in enumerate(texts)]
+    rows += [(1000, "ab zyxwvq", True), (1001, "ab zyxvwq", True)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")
+    found = {r.doc_id: r.score for r in lm_score.score_texts(docs, vocabulary_path("word_bpe_49k.json")).collect()}
+    assert found[1000] > found[1001] + 2
+
+
 def test_scores_follow_word_counts_and_prefer_known_prose(docs, texts):
     marked = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 7, 2))
     rows = lm_score.score_texts(marked, vocabulary_path("word_bpe_49k.json")).collect()
