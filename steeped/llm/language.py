@@ -72,15 +72,18 @@ def _fit_pair(x: np.ndarray, y: np.ndarray, cost: float = 1.0, rounds: int = 12)
 
 
 class LanguageModel:
-    """Pairwise machines between families, and between the languages of each family."""
+    """Pairwise machines between families, and between the languages of each family.
 
-    def __init__(self, texts: list[bytes], languages: list[str]):
+    They learn from ``most_pieces`` random pieces of each language's texts at most.
+    """
+
+    def __init__(self, texts: list[bytes], languages: list[str], most_pieces: int = 1000):
         pieces = [(t[i : i + PIECE], lang) for t, lang in zip(texts, languages) for i in range(0, len(t), PIECE)]
         self.languages = sorted({lang for _, lang in pieces})
         rng, chosen = np.random.default_rng(1), []
         for language in self.languages:
             own = [piece for piece, lang in pieces if lang == language]
-            chosen += [(own[i], language) for i in rng.permutation(len(own))[:1000]]
+            chosen += [(own[i], language) for i in rng.permutation(len(own))[:most_pieces]]
         x = np.zeros((len(chosen), BINS), np.float32)
         for i, (piece, _) in enumerate(chosen):
             x[i] = np.bincount(_grams([piece])[0][: len(piece) + 1], minlength=BINS) / (len(piece) + 1)
@@ -132,12 +135,17 @@ class LanguageModel:
         return found.tolist(), score
 
 
-def fit_language_model(labelled: DataFrame, most: int = 300) -> LanguageModel:
-    """Fit on some ``most`` whole texts of each language of ``labelled`` (``doc_id``, ``text``, ``lang``)."""
+def fit_language_model(labelled: DataFrame, most: int = 300, most_pieces: int = 1000) -> LanguageModel:
+    """Fit on some ``most`` texts of each language of ``labelled`` (``doc_id``, ``text``, ``lang``).
+
+    The texts are cut to pieces of ``PIECE`` bytes, of which ``most_pieces`` of
+    each language are learnt from.  On held-out texts, two and four times the
+    default were no more accurate.
+    """
     usable = labelled.where("lang is not null and text is not null").select("doc_id", "lang", "text")
     rows = hashed_sample(usable, F.col("doc_id"), most, "lang").select("lang", F.col("text").cast("binary").alias("text"))
     found = sorted((row["lang"], bytes(row["text"])) for row in rows.collect())
-    return LanguageModel([text for _, text in found], [lang for lang, _ in found])
+    return LanguageModel([text for _, text in found], [lang for lang, _ in found], most_pieces)
 
 
 def held_out(doc_id: Column, parts: int, part: int) -> Column:

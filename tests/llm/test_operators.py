@@ -159,6 +159,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert np.mean([r.lang == r.lang_pred for r in found if r.doc_id < 900]) > 0.95
 
 
+@pytest.mark.parametrize("most, learnt", [(15, 30), (50, 40)])
+def test_language_pieces_are_bounded_by_the_parameter(monkeypatch, most, learnt):
+    seen = []
+    monkeypatch.setattr(language, "_fit_pair", lambda x, y: seen.append(len(x)) or np.zeros(x.shape[1], np.float32))
+    language.LanguageModel([b"a" * 20 * language.PIECE, b"b" * 20 * language.PIECE], ["en", "de"], most)
+    assert seen == [learnt]
+
+
 def test_documents_without_languages_are_kept_and_labelled_where_possible(spark):
     rng = random.Random(9)
     letters = {"en": "thewandig", "fr": "éauxleoir"}
