@@ -249,15 +249,13 @@ def test_a_subword_depends_on_those_far_before_it():
     assert abs(last(ids) - last(changed)) > 1e-5
 
 
-def test_rare_words_score_by_their_counts(spark):
-    rng = random.Random(11)
-    # Too rare for the table of frequent words: one in over 200,000.
-    texts = [prose(rng, 2000, "abcd") for _ in range(250)]
-    rows = [(i, t + (" zyxwvq" if i == 7 else ""), False) for i, t in enumerate(texts)]
-    rows += [(1000, "ab zyxwvq", True), (1001, "ab zyxvwq", True)]
-    docs = spark.createDataFrame(rows, "doc_id bigint, text string, held_out boolean")
-    found = {r.doc_id: r.score for r in lm_score.score_texts(docs, vocabulary_path("word_bpe_49k.json")).collect()}
-    assert found[1000] > found[1001] + 2
+def test_rare_words_get_their_chances(spark):
+    path, word = vocabulary_path("word_bpe_49k.json"), b"zyxwvq"
+    prefixes = lm_score.prefix_counts(spark.createDataFrame([(word, 2)], "word binary, n bigint"), path)
+    texts = spark.createDataFrame([(0, word)], "row bigint, text binary")
+    rare = lm_score.rare_starts(texts, prefixes, spark.sparkContext.broadcast({}), path).toArrow()["starts"].combine_chunks()
+    _, chances, _ = lm_score.Continuations(path, {}, 1000).sequences([[word]], b"", rare)
+    assert chances.tolist() == pytest.approx([0.002] + [1] * (len(chances) - 1))
 
 
 def test_scores_follow_word_counts_and_prefer_known_prose(docs, texts):
