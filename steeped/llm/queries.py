@@ -5,7 +5,19 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from steeped.llm import extraction, language, line_rules, lm_score, mixing, packing, repeats, simhash, vectors, warc
+from steeped.llm import (
+    extraction,
+    language,
+    line_rules,
+    lm_score,
+    mixing,
+    packing,
+    repeats,
+    resampling,
+    simhash,
+    vectors,
+    warc,
+)
 from steeped.llm.tokens import vocabulary_path
 from steeped.session import work_path
 
@@ -79,3 +91,9 @@ def page_texts(spark: SparkSession, root: str) -> DataFrame:
     """Extract the main text of all pages."""
     pages = _table(spark, root, "pages")
     return extraction.main_text(pages, extraction.fit_labeller(pages))
+
+
+def benchmark_like_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Draw a tenth of the documents with 20 words or more, by likeness to the benchmark's words."""
+    drawn = resampling.resample(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
