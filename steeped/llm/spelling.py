@@ -105,6 +105,14 @@ def index_keys(word: str, frequency: dict[str, int]) -> tuple[list[tuple[int, in
     return asks, [(size, mark) for _, _, at in prefix for mark in marks(at)]
 
 
+def letter_bits(word: str) -> int:
+    """A bit for each letter in use; few letters share one."""
+    bits = 0
+    for letter in set(word):
+        bits |= 1 << ord(letter) % 63
+    return bits
+
+
 def near_pairs(words: DataFrame) -> DataFrame:
     """All ordered pairs of different words one edit apart: ``word``, ``n``, ``other`` and ``other_n``.
 
@@ -119,15 +127,18 @@ def near_pairs(words: DataFrame) -> DataFrame:
                 rows = []
                 for word, n in zip(part.column("word").to_pylist(), part.column("n").to_pylist()):
                     asks, keys = index_keys(word, frequency)
-                    rows += [(True, *key, word, n) for key in asks] + [(False, *key, word, n) for key in keys]
-                yield pa.record_batch(list(zip(*rows)), ["asks", "length", "mark", "word", "n"])
+                    found = (word, n, letter_bits(word))
+                    rows += [(True, *key, *found) for key in asks] + [(False, *key, *found) for key in keys]
+                yield pa.record_batch(list(zip(*rows)), ["asks", "length", "mark", "word", "n", "bits"])
 
-    schema = "asks boolean, length bigint, mark bigint, word string, n bigint"
+    schema = "asks boolean, length bigint, mark bigint, word string, n bigint, bits bigint"
     rows = materialize(words.select("word", "n").mapInArrow(index, schema), "grams")
-    asking = rows.where("asks").select("length", "mark", F.struct("word", "n").alias("a"))
-    found = rows.where("not asks").select("length", "mark", F.struct("word", "n").alias("b"))
+    asking = rows.where("asks").select("length", "mark", F.col("bits").alias("a_bits"), F.struct("word", "n").alias("a"))
+    found = rows.where("not asks").select("length", "mark", F.col("bits").alias("b_bits"), F.struct("word", "n").alias("b"))
+    # One edit changes two letter bits at most, which is quicker to see than the edit itself.
+    alike = F.bit_count(F.col("a_bits").bitwiseXOR(F.col("b_bits"))) <= 2
     one_edit = (F.col("a.word") != F.col("b.word")) & (F.levenshtein("a.word", "b.word", 1) == 1)
-    pairs = asking.join(found, ["length", "mark"]).where(one_edit)
+    pairs = asking.join(found, ["length", "mark"]).where(alike & one_edit)
     pairs = pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
     both = pairs.select(F.explode(F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))).alias("pair"))
     return both.select("pair.a.word", "pair.a.n", F.col("pair.b.word").alias("other"), F.col("pair.b.n").alias("other_n"))
