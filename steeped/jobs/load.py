@@ -134,6 +134,14 @@ def quarantine_staged_lines(spark: SparkSession, root: str, out: str | None = No
     return status
 
 
+def loadable_batch(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """The staged orders and lines that would load, each once."""
+    orders = _quarantine_orders(spark, root).where(F.col("reason").isNull()).select(*S.STAGED_ORDERS.fieldNames())
+    stored = (read_table(spark, root, name) for name in ("order_items", "products"))
+    lines = L.quarantine_lines(read_table(spark, root, "staged_order_items"), orders, *stored)
+    return orders, lines.where(F.col("reason").isNull()).select(*S.ORDER_ITEMS.fieldNames())
+
+
 LOAD_TARGETS = ("products", "product_recipe", "shop_orders", "order_items")
 
 
@@ -158,18 +166,21 @@ def load_sales_batch(
     """
     numbered = M.number_menu(menu)
     if numbered.where(~M.price_is_money("unit_price")).limit(1).count():
-        return _rejected(spark)
+        return _report(spark, [(n, False, 0) for n in LOAD_TARGETS], BATCH_REPORT)
     products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
-    return _load_batch(spark, warehouse, products, M.menu_to_recipe(numbered), staged_orders, staged_lines, seed)
+    try:
+        added = _load_batch(
+            spark, warehouse, products, M.menu_to_recipe(numbered), staged_orders, staged_lines, seed
+        )
+    except BatchRejected as rejected:
+        log.warning("sales batch rejected: %s", rejected)
+        return _report(spark, [(n, False, 0) for n in LOAD_TARGETS], BATCH_REPORT)
+    return _report(spark, [(n, True, added[n]) for n in LOAD_TARGETS], BATCH_REPORT)
 
 
 BATCH_REPORT = "table_name string, batch_accepted boolean, rows_added bigint"
 
 
-def _rejected(spark: SparkSession) -> DataFrame:
-    return _report(spark, [(n, False, 0) for n in LOAD_TARGETS], BATCH_REPORT)
-
-
 def _load_batch(
     spark: SparkSession,
     warehouse: str,
@@ -178,8 +189,11 @@ def _load_batch(
     staged_orders: DataFrame,
     staged_lines: DataFrame,
     seed: int,
-) -> DataFrame:
-    """Load cleaned products, their recipe by ingredient name, orders and lines; or reject all of them."""
+) -> dict[str, int]:
+    """Load cleaned products, their recipe by ingredient name, orders and lines, and count the new rows of each table.
+
+    A batch with any problem raises ``BatchRejected`` before the first write.
+    """
     current = read_tables(spark, warehouse, S.MODEL_TABLES)
     products_after = upsert(current["products"], products, ["product_id"])
     resolved = M.resolve_ingredients(recipe, current["inventory"])
@@ -188,8 +202,7 @@ def _load_batch(
         staged_orders, staged_lines, current["shop_orders"], current["order_items"], products_after, current["employees"]
     ).collect()
     if problems:
-        log.warning("sales batch rejected: %s", {r.problem: r.rows for r in problems})
-        return _rejected(spark)
+        raise BatchRejected({r.problem: r.rows for r in problems})
     added = {
         "products": products.join(current["products"].select("product_id"), "product_id", "left_anti").count(),
         "product_recipe": recipes_after.count() - current["product_recipe"].count(),
@@ -201,7 +214,7 @@ def _load_batch(
     append_table(L.assign_daily_cashier(staged_orders, current["employees"], seed), warehouse, "shop_orders")
     append_table(staged_lines, warehouse, "order_items")
     record_high_water_marks(spark, warehouse)
-    return _report(spark, [(n, True, int(added[n])) for n in LOAD_TARGETS], BATCH_REPORT)
+    return added
 
 
 def load_staged_batch(spark: SparkSession, root: str, seed: int = 42) -> DataFrame:
@@ -216,21 +229,41 @@ def resume_staged_batch(spark: SparkSession, root: str, seed: int = 42) -> DataF
     return resume_sales_load(spark, root, staged["staged_orders"], staged["staged_order_items"], seed, staged["menu_rows"])
 
 
+#: What the rows of each loaded table add up to.
+TABLE_VALUES = {
+    "products": "unit_price",
+    "product_recipe": "quantity_per_unit",
+    "shop_orders": "total_amount",
+    "order_items": "quantity * unit_price_at_sale",
+}
+
+
 def load_stage_files(spark: SparkSession, root: str, stage: str | None = None, seed: int = 42) -> DataFrame:
     """Load the four CSV files that ``seed_sales_stage`` writes into the model tables under ``root``.
 
     ``stage`` is the folder of the files, by default ``sales_stage`` under
-    ``root``.  A value that does not parse fails the job before any write.  The
-    batch is rejected like one of ``load_sales_batch``, and also if a product
-    has no id or shares it.  Returns (table_name, batch_accepted, rows_added).
+    ``root``.  A value that does not parse, a product without an id or with a
+    shared one, and every problem of ``load_sales_batch`` fail the job before
+    any write.  Returns, to compare with the files, (table_name, rows_staged,
+    rows_added, row_count, value_total); the last two describe the table afterwards.
     """
     stage = stage or f"{root.rstrip('/')}/sales_stage"
-    products, recipe, orders, lines = (read_stage_csv(spark, f"{stage}/{name}", name) for name in S.STAGE_FILES)
-    problems = key_problems(products, ["product_id"])
-    if problems:
-        log.warning("staged products rejected: %s", problems)
-        return _rejected(spark)
-    return _load_batch(spark, root, products, recipe, orders, lines, seed)
+    files = [read_stage_csv(spark, f"{stage}/{name}", name) for name in S.STAGE_FILES]
+    if problems := key_problems(files[0], ["product_id"]):
+        raise BatchRejected(problems)
+    added = _load_batch(spark, root, *files, seed)
+    report = None
+    for name, staged in zip(LOAD_TARGETS, files):
+        total = F.coalesce(F.sum(F.expr(TABLE_VALUES[name])), F.lit(0)).cast(S.MONEY_SUM).alias("value_total")
+        row = read_table(spark, root, name).agg(F.count(F.lit(1)).alias("row_count"), total).select(
+            F.lit(name).alias("table_name"),
+            F.lit(staged.count()).cast("bigint").alias("rows_staged"),
+            F.lit(added[name]).cast("bigint").alias("rows_added"),
+            "row_count",
+            "value_total",
+        )
+        report = row if report is None else report.unionByName(row)
+    return report
 
 
 def record_high_water_marks(spark: SparkSession, warehouse: str) -> None:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from steeped.jobs.load import loadable_batch
+from steeped.plans import batches, crawl, purchasing, staffing
 from steeped.plans import reports as R
 from steeped.sources.tables import read_table
 
@@ -186,3 +188,39 @@ def modification_rate_by_product(spark: SparkSession, root: str) -> DataFrame:
 
 def cashier_hourly_throughput(spark: SparkSession, root: str) -> DataFrame:
     return R.cashier_hourly_throughput(_t(spark, root, "shop_orders"), _t(spark, root, "employees"))
+
+
+# ---------------------------------------------------------------------------
+# Staffing, purchasing and other shops' menus
+# ---------------------------------------------------------------------------
+
+
+def off_shift_orders(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.off_shift_orders(_t(spark, root, "shop_orders"), _t(spark, root, "shifts"))
+
+
+def staffing_gap_by_hour(spark: SparkSession, root: str) -> DataFrame:
+    return staffing.staffing_gap_by_hour(*(_t(spark, root, name) for name in ("shop_orders", "shifts", "employees")))
+
+
+def product_margin_by_month(spark: SparkSession, root: str) -> DataFrame:
+    names = ("shop_orders", "order_items", "product_recipe", "ingredient_supply")
+    return purchasing.product_margin_by_month(*(_t(spark, root, name) for name in names))
+
+
+def restock_plan(spark: SparkSession, root: str) -> DataFrame:
+    names = ("inventory", "ingredient_supply", "shop_orders", "order_items", "product_recipe")
+    return purchasing.restock_plan(*(_t(spark, root, name) for name in names))
+
+
+def archive_recrawl_delta(spark: SparkSession, root: str) -> DataFrame:
+    return crawl.recrawl_delta(_t(spark, root, "archived_pages"), _t(spark, root, "recrawled_pages"))
+
+
+def late_batch_impact(spark: SparkSession, root: str) -> DataFrame:
+    return batches.late_batch_impact(loadable_batch(spark, root)[0], _t(spark, root, "shop_orders"))
+
+
+def batch_stockouts(spark: SparkSession, root: str) -> DataFrame:
+    recipe, inventory = _t(spark, root, "product_recipe"), _t(spark, root, "inventory")
+    return batches.batch_stockouts(*loadable_batch(spark, root), recipe, inventory)

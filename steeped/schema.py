@@ -67,6 +67,20 @@ MENU_ROWS = _struct(
     ("tea", T.StringType()),
 )
 
+# Purchase terms, clocked working times and crawled menu pages of other shops.
+INGREDIENT_SUPPLY = _struct(
+    ("ingredient_id", T.LongType()), ("unit_cost", MONEY), ("lead_time_days", T.IntegerType())
+)
+SHIFTS = _struct(
+    ("shift_id", T.LongType()),
+    ("employee_id", T.LongType()),
+    ("starts_at", T.TimestampNTZType()),
+    ("ends_at", T.TimestampNTZType()),
+)
+PAGE_CAPTURES = _struct(
+    ("capture_id", T.LongType()), ("url", T.StringType()), ("fetched_at", T.TimestampNTZType()), ("html", T.StringType())
+)
+
 # The seven model tables, in dependency order (parents first).
 MODEL_TABLES: dict[str, T.StructType] = {
     "employees": EMPLOYEES,
@@ -83,6 +97,10 @@ TABLES: dict[str, T.StructType] = {
     "staged_orders": STAGED_ORDERS,
     "staged_order_items": STAGED_ORDER_ITEMS,
     "menu_rows": MENU_ROWS,
+    "ingredient_supply": INGREDIENT_SUPPLY,
+    "shifts": SHIFTS,
+    "archived_pages": PAGE_CAPTURES,
+    "recrawled_pages": PAGE_CAPTURES,
 }
 
 # Files of a staged load and their columns.

@@ -167,5 +167,11 @@ def split_ingested(variants: DataFrame, history: DataFrame) -> tuple[DataFrame,
         "first_version.order_date",
         "first_version.total_amount",
     )
-    rejected = marked.where(F.col("reason").isNotNull()).select("order_id", "reason", "first_version", "last_version")
-    return accepted, rejected
+    return accepted, marked.where(F.col("reason").isNotNull()).select("order_id", "reason")
+
+
+def rejected_rows(rejected: DataFrame, landed: DataFrame) -> DataFrame:
+    """All landed rows of the rejected ids, each distinct one whole with its ``copies`` and the id's ``reason``."""
+    rows = landed.groupBy(*landed.columns).agg(F.count(F.lit(1)).alias("copies"))
+    ids = rejected.withColumnRenamed("order_id", "_id")
+    return rows.join(ids, rows.order_id.eqNullSafe(ids._id)).drop("_id")

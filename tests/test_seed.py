@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from steeped import schema as S
 from steeped.jobs import load as J
+from steeped.operators.merges import BatchRejected
 from steeped.sources.csv import read_csv_text, read_stage_csv
 from steeped.sources.tables import read_table
 from tests.fixtures import ROWS, write_root
@@ -61,11 +62,16 @@ def test_stage_files_load_into_the_shop(spark, scratch):
     for name in ("shop_orders", "order_items", "modifications"):
         spark.createDataFrame([], S.TABLES[name]).write.mode("overwrite").parquet(f"{root}/{name}.parquet")
     files = {r.file_name: r.rows for r in J.seed_sales_stage(spark, root, stage).collect()}
-    report = {r.table_name: (r.batch_accepted, r.rows_added) for r in J.load_stage_files(spark, root).collect()}
-    assert report["shop_orders"] == (True, files["orders_stage"]) and report["order_items"] == (True, files["order_items_stage"])
-    assert read_table(spark, root, "order_items").count() == files["order_items_stage"]
-    again = J.load_stage_files(spark, root).collect()
-    assert not any(r.batch_accepted or r.rows_added for r in again)
+    report = {r.table_name: r for r in J.load_stage_files(spark, root).collect()}
+    for table, file in (("shop_orders", "orders_stage"), ("order_items", "order_items_stage")):
+        row = report[table]
+        assert row.rows_staged == row.rows_added == row.row_count == files[file]
+    assert report["shop_orders"].value_total == report["order_items"].value_total > 0
+    assert (report["products"].rows_added, report["products"].row_count) == (0, 4)
+    before = {name: sorted(map(tuple, read_table(spark, root, name).collect())) for name in S.MODEL_TABLES}
+    with pytest.raises(BatchRejected, match="order_id_exists"):
+        J.load_stage_files(spark, root)
+    assert before == {name: sorted(map(tuple, read_table(spark, root, name).collect())) for name in S.MODEL_TABLES}
 
 
 def test_a_bad_value_fails_the_stage_load_whatever_is_read(spark, scratch):
