@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from typing import NamedTuple
 from zlib import crc32
@@ -22,13 +24,13 @@ from pyspark.sql import functions as F
 from steeped.llm.arrow import map_slices
 from steeped.llm.samples import hashed_sample
 
-#: Elements whose content is no text of the page.
-HIDDEN = "script|style|noscript|template|svg|iframe|select|textarea|title|object"
-MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*\"|'[^']*')*+)>|<[/!?a-z][^>]*>",
-    re.S | re.I,
-)
+#: Elements whose content is no text of the page, and what ends each.
+HIDDEN = {
+    name: re.compile(rf"</{name}\s*>", re.I)
+    for name in "script style noscript template svg iframe select textarea title object".split()
+}
+TAG = re.compile(r"<(/?)([a-z][^\s/>]*+)", re.I)
+TAG_STOP = re.compile("[>\"']")
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 BLOCK_ELEMENTS = frozenset(
     "address article aside blockquote body button caption dd details dialog div dl dt fieldset figcaption figure footer"
@@ -45,61 +47,142 @@ ASIDE = frozenset(
 )
 
 BINS, NUMBERS, WIDTH = 256, 3, 12
+#: Blocks, with those that fill up shorter pages, that are read at once.
+SIDE_BY_SIDE = 1 << 14
 
 
 class Block(NamedTuple):
     text: str
-    path: tuple[str, ...]
+    #: A bit for each bin that holds the name of an element or class around the block.
+    around: int
+    #: Whether the markup puts it in the article, and whether in a frame of the page.
+    inside: bool
+    outside: bool
     linked: int
 
 
+class Markup(NamedTuple):
+    start: int
+    end: int
+    closing: bool = False
+    #: Empty for comments, declarations and elements without text.
+    tag: str = ""
+    attributes: str = ""
+
+
+def page_markup(source: str) -> Iterator[Markup]:
+    """The tags and other markup of a page in order, in one pass whatever the page looks like.
+
+    A tag ends at the first ``>`` outside of quotes.  Once a quote is not
+    closed, quotes no longer count.  Without another ``>``, the rest is text.
+    """
+    at, last, quotes = 0, source.rfind(">"), True
+    while (start := source.find("<", at)) >= 0:
+        if source.startswith("<!--", start):
+            end = source.find("-->", start + 4)
+            at = len(source) if end < 0 else end + 3
+            yield Markup(start, at)
+            continue
+        if start > last:
+            return
+        found = TAG.match(source, start)
+        if not found:
+            at = source.find(">", start) + 1 if source[start + 1] in "/!?" else start + 1
+            if at > start + 1:
+                yield Markup(start, at)
+            continue
+        tag, stop = found[2].lower(), found.end() - 1
+        if not found[1] and tag in HIDDEN:
+            close = HIDDEN[tag].search(source, source.find(">", stop))
+            at = close.end() if close else len(source)
+            yield Markup(start, at)
+            continue
+        while quotes and (mark := TAG_STOP.search(source, stop + 1)) and mark[0] != ">":
+            stop = source.find(mark[0], mark.end())
+            quotes = stop >= 0
+        end = source.find(">", stop + 1 if quotes else found.end())
+        if end < 0:
+            quotes, end = False, source.find(">", found.end())
+        at = end + 1
+        yield Markup(start, at, bool(found[1]), tag, source[found.end() : end])
+
+
+class OpenElements:
+    """The elements around the current place of a page; each step takes the same time at any depth."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, list[str]]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.blocks: list[int] = []
+        self.names: Counter[int] = Counter()
+        self.around = self.inside = self.outside = 0
+
+    def open(self, tag: str, attributes: str) -> None:
+        if tag in BLOCK_ELEMENTS and self.blocks:
+            top = self.blocks[-1]
+            if self.stack[top][0] in (CLOSED_BY_NEXT.get(tag) or {"p"}):
+                self._cut(top)
+        found = NAMES.finditer(attributes)
+        names = [tag, *(f".{x.lower()}" for m in found for x in re.findall("[A-Za-z]+", m[1] or m[2] or m[3] or ""))]
+        self.places[tag].append(len(self.stack))
+        if tag in BLOCK_ELEMENTS:
+            self.blocks.append(len(self.stack))
+        self.stack.append((tag, names))
+        for name in names:
+            self.names[_bin(name)] += 1
+            self.around |= 1 << _bin(name)
+            self.inside += name in MAIN
+            self.outside += name in ASIDE
+
+    def close(self, tag: str) -> None:
+        """Close the last such element; an inline one only if no block began in it."""
+        places = self.places[tag]
+        if places and (tag in BLOCK_ELEMENTS or not self.blocks or self.blocks[-1] < places[-1]):
+            self._cut(places[-1])
+
+    def _cut(self, place: int) -> None:
+        while len(self.stack) > place:
+            tag, names = self.stack.pop()
+            self.places[tag].pop()
+            if tag in BLOCK_ELEMENTS:
+                self.blocks.pop()
+            for name in names:
+                self.names[_bin(name)] -= 1
+                if not self.names[_bin(name)]:
+                    self.around &= ~(1 << _bin(name))
+                self.inside -= name in MAIN
+                self.outside -= name in ASIDE
+
+
 def page_blocks(source: str) -> list[Block]:
-    """The text blocks of a page in order, each with the names of its elements and classes."""
+    """The text blocks of a page in order, each with what its elements and classes tell."""
     blocks: list[Block] = []
-    open_: list[tuple[str, tuple[str, ...]]] = []
     parts: list[str] = []
+    now = OpenElements()
     linked = at = 0
 
     def flush() -> None:
         nonlocal linked
         text = " ".join(html.unescape("".join(parts)).split())
         if text:
-            path = tuple(name for _, names in open_ for name in names)
-            blocks.append(Block(text, path, linked))
+            blocks.append(Block(text, now.around, now.inside > 0, now.outside > 0, linked))
         parts.clear()
         linked = 0
 
-    for found in MARKUP.finditer(source):
-        piece = source[at : found.start()]
-        if piece:
-            parts.append(piece)
-            if any(tag == "a" for tag, _ in open_):
-                linked += len(piece)
-        at = found.end()
-        tag = (found[3] or "").lower()
-        if not tag:
-            continue
-        if tag in BLOCK_ELEMENTS:
+    for found in page_markup(source):
+        if found.start > at:
+            parts.append(source[at : found.start])
+            if now.places["a"]:
+                linked += found.start - at
+        at = found.end
+        if found.tag in BLOCK_ELEMENTS:
             flush()
-        elif tag == "br":
+        elif found.tag == "br":
             parts.append(" ")
-        if found[2]:
-            places = [i for i, (name, _) in enumerate(open_) if name == tag]
-            if places and (tag in BLOCK_ELEMENTS or not any(name in BLOCK_ELEMENTS for name, _ in open_[places[-1] :])):
-                del open_[places[-1] :]
-            continue
-        if tag in VOID:
-            continue
-        if tag in BLOCK_ELEMENTS:
-            ends = CLOSED_BY_NEXT.get(tag, ()) or {"p"}
-            for i in range(len(open_) - 1, -1, -1):
-                if open_[i][0] in ends:
-                    del open_[i:]
-                    break
-                if open_[i][0] in BLOCK_ELEMENTS:
-                    break
-        names = [f".{x.lower()}" for m in NAMES.finditer(found[4] or "") for x in re.findall(r"[A-Za-z]+", m[1] or m[2] or m[3] or "")]
-        open_.append((tag, (tag, *names)))
+        if found.closing:
+            now.close(found.tag)
+        elif found.tag and found.tag not in VOID:
+            now.open(found.tag, found.attributes)
     parts.append(source[at:])
     flush()
     return blocks
@@ -107,11 +190,9 @@ def page_blocks(source: str) -> list[Block]:
 
 def marked_as_main(blocks: list[Block]) -> list[bool]:
     """Labels to learn from: blocks inside the article by their markup, or long unlinked ones where none is marked."""
-    outside = [not ASIDE.isdisjoint(block.path) for block in blocks]
-    inside = [not MAIN.isdisjoint(block.path) for block in blocks]
-    if any(inside):
-        return [a and not b for a, b in zip(inside, outside)]
-    return [not b and len(x.text) >= 80 and 2 * x.linked < len(x.text) for x, b in zip(blocks, outside)]
+    if any(block.inside for block in blocks):
+        return [block.inside and not block.outside for block in blocks]
+    return [not x.outside and len(x.text) >= 80 and 2 * x.linked < len(x.text) for x in blocks]
 
 
 @lru_cache(100_000)
@@ -123,7 +204,7 @@ def block_features(blocks: list[Block]) -> np.ndarray:
     """Hashed path names, shares of hashed words, and length, links and sentence ends of each block."""
     x = np.zeros((len(blocks), 2 * BINS + NUMBERS), np.float32)
     for row, block in zip(x, blocks):
-        row[[_bin(name) for name in block.path]] = 1
+        row[:BINS] = np.unpackbits(np.frombuffer(block.around.to_bytes(BINS // 8, "little"), np.uint8), bitorder="little")
         words = block.text.lower().split()
         row[BINS : 2 * BINS] = np.bincount(list(map(_bin, words)), minlength=BINS) / len(words)
         row[2 * BINS :] = np.log1p(len(words)) / 5, min(block.linked / len(block.text), 1), block.text[-1] in ".!?"
@@ -187,13 +268,14 @@ class BlockLabeller:
 
     def _forward(self, pages: list[np.ndarray]) -> tuple:
         x, turned, real = self._padded(pages)
-        rows = np.arange(len(pages))[:, None]
-        w, sides = self.weights, {}
-        for side in "lr":
-            gates = x @ w[f"x{side}"] + w[f"b{side}"]
-            sides[side] = self._run(gates if side == "l" else gates[rows, turned], w[f"h{side}"])
+        return x, turned, real, *self._read(x @ self.weights["xl"], x @ self.weights["xr"], turned)
+
+    def _read(self, left: np.ndarray, right: np.ndarray, turned: np.ndarray) -> tuple:
+        """Read weighted features from both ends of the pages."""
+        w, rows = self.weights, np.arange(len(turned))[:, None]
+        sides = {"l": self._run(left + w["bl"], w["hl"]), "r": self._run((right + w["br"])[rows, turned], w["hr"])}
         both = np.concatenate([sides["l"][0], sides["r"][0][rows, turned]], axis=2)
-        return x, turned, real, rows, sides, both, both @ w["out"] + w["bias"]
+        return rows, sides, both, both @ w["out"] + w["bias"]
 
     def fit(self, pages: list[np.ndarray], labels: list[np.ndarray], steps: int = 150, rate: float = 0.02) -> BlockLabeller:
         pairs = [(x, y) for x, y in zip(pages, labels) if len(x)]
@@ -219,13 +301,22 @@ class BlockLabeller:
                 w[name] -= rate * (m / (1 - 0.9**step)) / (np.sqrt(s / (1 - 0.99**step)) + 1e-8)
         return self
 
-    def label(self, pages: list[np.ndarray]) -> list[np.ndarray]:
-        """Whether each block of each page is main text."""
+    def label(self, pages: list[list[Block]]) -> list[np.ndarray]:
+        """Whether each block of each page is main text.
+
+        Features are weighted for some blocks at a time, and only pages of a
+        similar length are read side by side, so a very long page needs little memory.
+        """
+        weights = np.concatenate([self.weights["xl"], self.weights["xr"]], axis=1)
+        weigh = lambda page: np.concatenate([block_features(page[i : i + 1000]) @ weights for i in range(0, len(page), 1000)])
         out = [np.zeros(0, bool)] * len(pages)
-        order = sorted((i for i, page in enumerate(pages) if len(page)), key=lambda i: len(pages[i]))
-        for at in range(0, len(order), 64):
-            rows = order[at : at + 64]
-            z = self._forward([pages[i] for i in rows])[-1]
+        order = sorted((i for i, page in enumerate(pages) if page), key=lambda i: len(pages[i]))
+        while order:
+            # The longest pages first.
+            count = max(1, min(64, SIDE_BY_SIDE // len(pages[order[-1]])))
+            rows, order = order[-count:], order[:-count]
+            x, turned, _ = self._padded([weigh(pages[i]) for i in rows])
+            z = self._read(x[:, :, : 4 * WIDTH], x[:, :, 4 * WIDTH :], turned)[-1]
             for i, scores in zip(rows, z):
                 out[i] = scores[: len(pages[i])] > 0
         return out
@@ -250,7 +341,7 @@ def main_text(pages: DataFrame, labeller: BlockLabeller) -> DataFrame:
     def make():
         def step(part: pa.RecordBatch) -> pa.RecordBatch:
             found = [page_blocks(source) if source else [] for source in part.column("html").to_pylist()]
-            labels = shared.value.label([block_features(blocks) for blocks in found])
+            labels = shared.value.label(found)
             texts = ["\n\n".join(b.text for b, main in zip(blocks, own) if main) for blocks, own in zip(found, labels)]
             columns = {"page_id": part.column("page_id"), "url": part.column("url"), "text": pa.array(texts, pa.string())}
             return pa.record_batch(columns | {"n_chars": pa.array([len(text) for text in texts], pa.int64())})

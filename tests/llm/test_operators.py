@@ -6,6 +6,7 @@ import base64
 import hashlib
 import math
 import random
+import time
 import zlib
 from collections import Counter
 
@@ -240,6 +241,24 @@ def test_main_text_leaves_out_the_frame(spark):
     assert found[500] == found[501] == ""
 
 
+MALFORMED = {
+    "tags without an end": "<a" * 500_000,
+    "elements never closed": "<div>x" * 170_000,
+    "open quotes": "<a title=\"x" * 90_000 + ">",
+    "closed in vain": "<b>" * 150_000 + "<div></b>" * 60_000,
+    "comments and scripts": "<!-- <script>" * 80_000,
+}
+
+
+@pytest.mark.parametrize("page", MALFORMED.values(), ids=MALFORMED)
+def test_malformed_pages_of_a_megabyte_are_read_in_seconds(page):
+    began = time.process_time()
+    blocks = extraction.page_blocks(page)
+    labels = extraction.BlockLabeller().label([blocks, extraction.page_blocks("<p>short")])
+    assert [len(x) for x in labels] == [len(blocks), 1]
+    assert time.process_time() - began < 60
+
+
 def test_a_subword_depends_on_those_far_before_it():
     model = AttentionModel(np.ones(50)).freeze()
     ids = np.random.default_rng(10).integers(0, 50, 64).astype(np.int32)
