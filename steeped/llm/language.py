@@ -33,6 +33,8 @@ BINS = 1 << 13
 #: Texts are cut to pieces of so many bytes for training, so that short texts are told apart as well.
 PIECE = 300
 UNKNOWN = "und"
+#: Bytes of text that are judged at once; their features take some 30 times as much.
+SLICE = 1 << 20
 ASCII_LETTER = re.compile(rb"[A-Za-z]").search
 
 _LOWER = np.full(256, 32, np.uint8)
@@ -160,15 +162,16 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     names = [name for name in docs.columns if name not in ("lang_pred", "score")]
-    rows = docs.select(*names, F.col("text").cast("binary").alias("_bytes"))
     schema = docs.select(*names).schema.add("lang_pred", "string").add("score", "double")
 
     def make():
         def step(part: pa.RecordBatch) -> pa.RecordBatch:
-            languages, score = shared.value.predict(part.column("_bytes").to_pylist())
+            languages, score = shared.value.predict(part.column("text").to_pylist())
             columns = {name: part.column(name) for name in names}
+            columns["text"] = columns["text"].cast(pa.string(), safe=False)
             return pa.record_batch(columns | {"lang_pred": pa.array(languages, pa.string()), "score": pa.array(score)})
 
         return step
 
-    return map_slices(rows, make, schema, column="_bytes")
+    rows = docs.select(*names).withColumn("text", F.col("text").cast("binary"))
+    return map_slices(rows, make, schema, limit=SLICE)

@@ -18,6 +18,8 @@ from steeped.llm.arrow import map_slices
 from steeped.llm.tokens import WordIds
 from steeped.session import materialize
 
+#: Words whose ids one task keeps, and bytes of text that it tokenizes at once.
+CACHED_WORDS, SLICE = 150_000, 1 << 20
 #: Pieces of one length that are ranked together; more are dealt out to several slices.
 RANKED_TOGETHER = 1000
 
@@ -32,7 +34,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
     """
 
     def make():
-        words, end = WordIds(tokenizer), end_id.to_bytes(4, "little")
+        words, end = WordIds(tokenizer, CACHED_WORDS), end_id.to_bytes(4, "little")
 
         def step(part: pa.RecordBatch) -> pa.RecordBatch:
             rows, pieces, starts, ids = [], [], [], []
@@ -57,7 +59,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = 2048, end_id:
         return step
 
     rows = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("binary").alias("text"))
-    return map_slices(rows, make, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
+    schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
+    return map_slices(rows, make, schema, limit=SLICE)
 
 
 def plan_places(counts: dict[int, int], capacity: int) -> list[tuple[int, int, int, int, int]]:

@@ -202,10 +202,10 @@ def without_repeats(docs: DataFrame, length: int = 400, as_string: bool = False)
     text gives an empty one; repeated rows remove each other.  ``docs`` should
     come from files or a written table, as it is read several times.
     """
-    docs = docs.withColumn("row", F.monotonically_increasing_id())
-    ranges = repeated_starts(docs, length)
+    docs = docs.withColumn("_row", F.monotonically_increasing_id())
+    ranges = repeated_starts(docs.select(F.col("_row").alias("row"), "text"), length)
     spans = ranges.groupBy(F.col("row").alias("_row")).agg(F.collect_list(F.struct("first", "last")).alias("_spans"))
-    rows = _packed(docs).join(spans, F.col("row") == F.col("_row"), "left").drop("row", "_row")
+    rows = _packed(docs).join(spans, "_row", "left").drop("_row")
     counts = ["n_bytes", "n_removed", "n_spans"]
     kept = [f for f in rows.schema.fields if f.name not in {"_spans", *counts}]
     kind = StringType() if as_string else BinaryType()

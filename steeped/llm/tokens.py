@@ -9,7 +9,7 @@ import struct
 from tokenizers import Tokenizer
 from tokenizers.pre_tokenizers import ByteLevel
 
-#: Words whose ids one task keeps; when there are more, the cache starts anew.
+#: Words whose ids one task keeps by default; when there are more, the cache starts anew.
 CACHED_WORDS = 400_000
 LETTERS = "abcdefghijklmnopqrstuvwxyzßàáâãäåæçèéêëìíîïðñòóôõöøùúûüýþÿ"
 
@@ -28,8 +28,9 @@ class WordIds(dict):
     as the full tokenizer in a fraction of the time.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, most: int = CACHED_WORDS):
         super().__init__()
+        self.most = most
         self.tokenizer = Tokenizer.from_file(path)
         self.model = self.tokenizer.model
         split = ByteLevel(add_prefix_space=False, use_regex=False)
@@ -56,5 +57,5 @@ class WordIds(dict):
 
     def trim(self) -> None:
         """Forget all words if there are more than the cache may hold."""
-        if len(self) > CACHED_WORDS:
+        if len(self) > self.most:
             self.clear()
