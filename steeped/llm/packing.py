@@ -19,7 +19,7 @@ from steeped.llm.tokens import WordIds
 from steeped.session import materialize
 
 #: Words whose ids one task keeps, and bytes of text that it tokenizes at once.
-CACHED_WORDS, SLICE = 280_000, 1 << 20
+CACHED_WORDS, SLICE = 350_000, 1 << 20
 #: Pieces of one length that are ranked together; more are dealt out to several slices.
 RANKED_TOGETHER = 1000
 
