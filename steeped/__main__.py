@@ -15,7 +15,7 @@ import importlib
 import inspect
 import sys
 
-JOB_MODULES = ("reports", "checks", "menu", "operations", "generate", "sources", "load", "forecast")
+JOB_MODULES = ("reports", "checks", "menu", "operations", "generate", "sources", "load", "forecast", "history", "summary")
 
 
 def find_job(name: str):
