@@ -8,9 +8,13 @@ written DataFrame still reads: a replacement is checkpointed first.
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
+from operator import or_
 
 from pyspark.errors import AnalysisException, PySparkException as SparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from steeped import schema as S
 
@@ -27,6 +31,42 @@ def _shape(struct) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in struct.fields]
 
 
+# A value near the lower end of each type.  It stands in for the column in files that lack it.
+_STAND_INS = {
+    "bigint": "-9223372036854775807L",
+    "int": "-2147483647",
+    "string": "'\u0001no such column\u0001'",
+    "timestamp_ntz": "TIMESTAMP_NTZ'0001-01-01 00:00:00.000001'",
+}
+
+
+def _stand_in(field: T.StructField) -> str:
+    kind = field.dataType
+    if isinstance(kind, T.DecimalType):
+        return f"CAST(-{'9' * (kind.precision - kind.scale)}.{'9' * kind.scale} AS {kind.simpleString()})"
+    return _STAND_INS[kind.simpleString()]
+
+
+def _file_lacking_columns(spark: SparkSession, path: str, declared: T.StructType) -> tuple[str, list[str]] | None:
+    """A file with rows but without some declared column, and the columns that it lacks.
+
+    Spark fills a column that a file lacks with the column's default, so the
+    scan asks for rows that hold a default no real row is likely to hold.
+    The filter is pushed down: files that have all columns are skipped by
+    their footers' statistics.  A file that does hold such a value is cleared
+    by its own schema.
+    """
+    defaults = {f.name: _stand_in(f) for f in declared}
+    filled = T.StructType([T.StructField(f.name, f.dataType, True, {"EXISTS_DEFAULT": defaults[f.name]}) for f in declared])
+    is_filled = reduce(or_, [F.col(name) == F.expr(value) for name, value in defaults.items()])
+    suspects = spark.read.schema(filled).parquet(path).where(is_filled).select("_metadata.file_path").distinct()
+    for (file,) in suspects.toLocalIterator():
+        lacking = sorted(set(declared.fieldNames()) - set(spark.read.parquet(file).columns))
+        if lacking:
+            return file, lacking
+    return None
+
+
 # Paths whose stored schema was already checked.  Writing a table through this module checks it again.
 _CHECKED: set[str] = set()
 
@@ -35,8 +75,8 @@ def read_table(spark: SparkSession, root: str, name: str, declared=None) -> Data
     """Scan a stored table with its declared schema, every stored row once per copy.
 
     The columns and types of all its files together are compared with the
-    declared ones, by Spark's executors; any difference raises
-    ``SchemaMismatch``.  A path is checked once per process and after each write.
+    declared ones, by Spark's executors; any difference, and any file that
+    lacks a column, raises ``SchemaMismatch``.  A path is checked once per process and after each write.
     """
     declared = declared if declared is not None else S.TABLES[name]
     path = table_path(root, name)
@@ -49,6 +89,9 @@ def read_table(spark: SparkSession, root: str, name: str, declared=None) -> Data
             raise SchemaMismatch(f"{path}: its files differ in their columns' types") from error
         if _shape(stored) != _shape(declared):
             raise SchemaMismatch(f"{path}: stored {_shape(stored)} != declared {_shape(declared)}")
+        incomplete = _file_lacking_columns(spark, path, declared)
+        if incomplete:
+            raise SchemaMismatch(f"{incomplete[0]} lacks {', '.join(incomplete[1])}")
         _CHECKED.add(path)
     return spark.read.schema(declared).parquet(path)
 

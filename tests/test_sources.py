@@ -70,6 +70,24 @@ def test_read_table_checks_declared_schema(spark, scratch):
         read_table(spark, root, "products")
 
 
+def test_read_table_rejects_a_file_that_lacks_a_column(spark, scratch):
+    root = write_root(spark, scratch)
+    frames(spark)["products"].drop("unit_price").write.parquet(f"{root}/products.parquet", mode="append")
+    with pytest.raises(SchemaMismatch, match="lacks unit_price"):
+        read_table(spark, root, "products")
+
+
+def test_read_table_keeps_nulls_and_extreme_values(spark, scratch):
+    from decimal import Decimal
+
+    from steeped import schema as S
+
+    # The smallest price and id stand in for missing columns while files are checked; real rows may hold them too.
+    rows = [(-9223372036854775807, None, Decimal("-99999999.99")), (None, None, None)]
+    spark.createDataFrame(rows, S.PRODUCTS).write.parquet(f"{scratch}/products.parquet")
+    assert sorted(map(tuple, read_table(spark, scratch, "products").collect()), key=str) == sorted(rows, key=str)
+
+
 def test_stage_csv_keeps_strings_untrimmed(spark, scratch):
     from steeped import schema as S
     from decimal import Decimal
