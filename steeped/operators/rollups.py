@@ -18,18 +18,18 @@ def lines_by_order(lines: DataFrame, *columns) -> DataFrame:
 
 
 def line_totals_per_order(lines: DataFrame) -> DataFrame:
-    """Exact sum of quantity x sale price per order, each line id counted once."""
-    amounts = lines_by_order(lines, "order_item_id", (F.col("quantity") * F.col("unit_price_at_sale")).alias("_amount"))
-    per_line = amounts.groupBy("order_id", "order_item_id").agg(F.first("_amount").alias("_amount"))
+    """Exact sum of quantity x sale price per order, each line id counted once.
+
+    Lines are spread by order and line id, so that an order of very many lines
+    is summed by many tasks.
+    """
+    amount = F.col("quantity") * F.col("unit_price_at_sale")
+    per_line = lines.groupBy("order_id", "order_item_id").agg(F.first(amount).alias("_amount"))
     return per_line.groupBy("order_id").agg(F.sum("_amount").alias("line_total"))
 
 
 def order_totals(lines: DataFrame) -> DataFrame:
-    """Order total per order id: exact sum of quantity times sale price over distinct lines.
-
-    Lines are shuffled once, on order_id; collapsing copies and summing per
-    order both reuse that partitioning.
-    """
+    """Order total per order id: exact sum of quantity times sale price over distinct lines."""
     return line_totals_per_order(lines).select("order_id", F.col("line_total").cast(S.MONEY).alias("total_amount"))
 
 

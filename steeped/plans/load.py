@@ -14,6 +14,7 @@ from steeped import schema as S
 from steeped.functions.draws import keyed_draw
 from steeped.operators.merges import held_rows
 from steeped.operators.sequence import assign_dense_ids
+from steeped.session import materialize
 
 
 class NoCashier(RuntimeError):
@@ -39,9 +40,13 @@ def daily_roster(days: DataFrame, employees: DataFrame, seed: int = 42, role: st
 
 
 def assign_daily_cashier(orders_stage: DataFrame, employees: DataFrame, seed: int = 42) -> DataFrame:
-    """Give each staged order (with a date) the one cashier drawn for its date."""
+    """Give each staged order (with a date) the one cashier drawn for its date.
+
+    The roster is written first, so that Spark knows its size and sends it to
+    the orders if it is small, instead of shuffling them by date.
+    """
     dated = orders_stage.where(F.col("order_date").isNotNull()).withColumn("day", F.to_date("order_date"))
-    roster = daily_roster(dated.select("day"), employees, seed)
+    roster = materialize(daily_roster(dated.select("day"), employees, seed), "roster")
     return dated.join(roster, "day").select(*S.SHOP_ORDERS.fieldNames())
 
 

@@ -30,13 +30,25 @@ _TEXT_OPTIONS = {
 }
 
 
-def read_menu_csv(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
+# A quoted cell that begins and ends on the same line.
+_WHOLE_QUOTED_CELL = r'(?<![^,])"(?:[^"\\]++|\\.|"")*+"(?![^,])'
+
+
+def has_line_breaks_in_cells(spark: SparkSession, path: str) -> bool:
+    """Whether some line has a quote outside of its whole quoted cells, as a cell with a line break leaves one."""
+    rest = F.regexp_replace("value", _WHOLE_QUOTED_CELL, "")
+    return not spark.read.text(path).where(F.col("value").contains('"') & rest.contains('"')).isEmpty()
+
+
+def read_menu_csv(spark: SparkSession, path: str, multiline: bool | None = None) -> DataFrame:
     """Read a headed menu CSV with whatever columns it has, as strings, in file order.
 
     ``multiline`` lets quoted cells hold CR and LF; such files are read one
     task per file.  Without it, large files are split, and the split offset
-    keeps rows in order.
+    keeps rows in order.  By default, the files are scanned for such cells.
     """
+    if multiline is None:
+        multiline = has_line_breaks_in_cells(spark, path)
     raw = (
         spark.read.options(**_TEXT_OPTIONS)
         .option("multiLine", "true" if multiline else "false")

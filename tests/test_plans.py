@@ -53,6 +53,22 @@ def test_checks_use_no_python(spark, root):
         assert "Python" not in plan(job(spark, root))
 
 
+def test_generated_lines_never_join_their_orders(spark, root):
+    from steeped.plans.generate import generate_sales
+    from steeped.sources.tables import read_table
+
+    _, lines = generate_sales(read_table(spark, root, "products"))
+    joins = [line for line in lines._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert joins and not any("seq" in line or "order_id" in line for line in joins)
+
+
+def test_small_roster_is_sent_to_the_orders(spark, root):
+    from steeped.jobs.operations import assign_daily_cashier
+
+    text = plan(assign_daily_cashier(spark, root))
+    assert "BroadcastHashJoin" in text and "SortMergeJoin" not in text
+
+
 def _read_only_jobs():
     from steeped.jobs import forecast as FJ
     from steeped.jobs import generate as GJ

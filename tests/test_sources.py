@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import pytest
 
-from steeped.sources.csv import read_csv_text, read_menu_csv, read_stage_csv, write_stage_csv
+from steeped.sources.csv import has_line_breaks_in_cells, read_csv_text, read_menu_csv, read_stage_csv, write_stage_csv
 from steeped.sources.tables import SchemaMismatch, read_table
 from tests.fixtures import frames, write_root
 
@@ -31,6 +31,23 @@ def test_menu_csv_pieces_give_the_same_rows(spark, scratch):
     assert rows == [(1, "a", "1"), (2, "b", "2"), (3, "c", "3")]
 
 
+@pytest.mark.parametrize(
+    "cells, broken",
+    [
+        ('"a, b",$1.00', False),
+        ('"say ""hi""","",x', False),
+        ('"back\\\\",1', False),
+        ('"two\nlines",1', True),
+        ('5" cup,"two\nlines",5" cup', True),
+        ('"escaped \\"\nquote",1', True),
+        ('"return\ronly",1', True),
+    ],
+)
+def test_line_breaks_in_cells_are_found(spark, scratch, cells, broken):
+    path = write(os.path.join(scratch, "menu.csv"), f"name,price\n{cells}\nplain,2\n")
+    assert has_line_breaks_in_cells(spark, path) == broken
+
+
 def test_stage_csv_round_trip(spark, scratch):
     lines = frames(spark)["order_items"]
     write_stage_csv(lines, os.path.join(scratch, "lines"))
@@ -70,10 +87,11 @@ def test_read_table_checks_declared_schema(spark, scratch):
         read_table(spark, root, "products")
 
 
-def test_read_table_rejects_a_file_that_lacks_a_column(spark, scratch):
+@pytest.mark.parametrize("column", ["product_id", "product_name", "unit_price"])
+def test_read_table_rejects_a_file_that_lacks_a_column(spark, scratch, column):
     root = write_root(spark, scratch)
-    frames(spark)["products"].drop("unit_price").write.parquet(f"{root}/products.parquet", mode="append")
-    with pytest.raises(SchemaMismatch, match="lacks unit_price"):
+    frames(spark)["products"].drop(column).write.parquet(f"{root}/products.parquet", mode="append")
+    with pytest.raises(SchemaMismatch, match=column):
         read_table(spark, root, "products")
 
 
