@@ -104,17 +104,24 @@ def text_measures(docs: DataFrame) -> DataFrame:
     )
 
 
-def common_lines(measures: DataFrame, most: int = 10) -> DataFrame:
-    """The lines that more than ``most`` different texts of a host hold: ``host`` and ``key``.
+def common_lines(measures: DataFrame, most: int = 10, share: float = 0.01) -> DataFrame:
+    """The lines that too many different texts of a host hold: ``host`` and ``key``.
 
-    Copies of one text count once, so a text that is merely copied keeps its lines.
+    Too many are more than ``most`` texts and more than ``share`` of the host's
+    texts, so that ordinary short lines stay allowed as a host grows.  Copies of
+    one text count once, so a text that is merely copied keeps its lines.
     """
-    lines = measures.select(F.coalesce("source", F.lit("")).alias("host"), "same", F.explode("lines.key").alias("key"))
+    host = F.coalesce("source", F.lit("")).alias("host")
+    lines = measures.select(host, "same", F.explode("lines.key").alias("key"))
     texts = lines.groupBy("host", "key", "same").agg(F.lit(1).alias("one"))
-    return texts.groupBy("host", "key").agg(F.count("*").alias("texts")).where(F.col("texts") > most)
+    frequent = texts.groupBy("host", "key").agg(F.count("*").alias("texts")).where(F.col("texts") > most)
+    hosts = measures.select(host, "same").distinct().groupBy("host").agg(F.count("*").alias("of"))
+    return frequent.join(hosts, "host").where(F.col("texts") > share * F.col("of")).select("host", "key")
 
 
-def judge(docs: DataFrame, most: int = 10, least_left: float = 0.5, least_words: int = 50) -> DataFrame:
+def judge(
+    docs: DataFrame, most: int = 10, least_left: float = 0.5, least_words: int = 50, share: float = 0.01
+) -> DataFrame:
     """Apply the rules to the rows of ``docs`` (``doc_id``, ``text``, ``source`` as the host).
 
     ``base_failed`` marks texts under ``least_words`` words or with over half of
@@ -124,7 +131,7 @@ def judge(docs: DataFrame, most: int = 10, least_left: float = 0.5, least_words:
     source is the host without a name; repeated rows each get their row.
     """
     measures = materialize(text_measures(docs).withColumn("row", F.monotonically_increasing_id()), "measures")
-    common = materialize(common_lines(measures, most), "common-lines")
+    common = materialize(common_lines(measures, most, share), "common-lines")
     lines = measures.select("row", F.coalesce("source", F.lit("")).alias("host"), F.inline("lines"))
     removed = lines.join(common, ["host", "key"]).groupBy("row").agg(F.sum("words").alias("removed"))
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > 50 * F.col("n_words"))
@@ -137,9 +144,12 @@ def judge(docs: DataFrame, most: int = 10, least_left: float = 0.5, least_words:
     )
 
 
-def without_common_lines(docs: DataFrame, most: int = 10) -> DataFrame:
-    """``doc_id``, ``source`` and each whole ``text`` without the lines that its host repeats."""
-    common = materialize(common_lines(text_measures(docs), most), "common-lines")
+def without_common_lines(docs: DataFrame, most: int = 10, share: float = 0.01) -> DataFrame:
+    """``doc_id``, ``source`` and each whole ``text`` without the lines that its host repeats.
+
+    A null text, and one of which no line is left, becomes empty; repeated rows each get their row.
+    """
+    common = materialize(common_lines(materialize(text_measures(docs), "measures"), most, share), "common-lines")
     rows = docs.select("doc_id", "source", "text").withColumn("row", F.monotonically_increasing_id())
     key = F.udf(lambda line: line_key(line.encode()), "bigint")
     lines = rows.select("row", F.coalesce("source", F.lit("")).alias("host"), F.posexplode(F.split("text", "\n")))

@@ -4,6 +4,8 @@ Each source gets a number of words from its weight and its size.  Its documents
 are taken as many whole times as all of them are needed; the rest is a Pareto
 order sample: documents are ranked by their random odds divided by their
 inclusion odds, and taken in that order until the source's words are reached.
+Long documents have better odds than short ones, since they teach a model more
+context with each word.
 """
 
 from __future__ import annotations
@@ -103,19 +105,30 @@ def mix(
     share: float = 1.5,
     most: float = 2.0,
     seed: int = 17,
+    favour: float = 0.5,
+    half: int = 500,
 ) -> DataFrame:
     """How often the mix takes each document of ``sizes`` (``doc_id``, ``source``, ``size``).
 
     Returns ``doc_id``, ``source``, ``size``, ``source_size``, ``target``,
-    ``copies`` and ``taken``, the words taken with repeats.  A source's taken
-    words differ from its target by half a document at most.  Draws depend on
+    ``copies`` and ``taken``, the words taken with repeats.  ``favour``, from 0
+    up to but not 1, sets how much a document's chance of a further copy grows
+    with its size; half of that growth is reached at ``half`` words.  The
+    expected words of a source stay its target.  A source's taken words differ from its target by half a document at most.  Draws depend on
     ``seed``, ``doc_id`` and ``size``, so a rerun agrees; repeated rows are
     drawn together or at the edge of the sample in any order.  Documents
     without words, and null ids, are ordinary rows; null sources are one source.
     """
     sizes = materialize(sizes, "sizes")
-    targets = materialize(source_targets(sizes, weights, share, most), "targets")
-    targets = targets.withColumn("group", F.xxhash64("source")).withColumnRenamed("source", "_source")
+    pull = F.col("size") / (F.col("size") + half)
+    # Sums of whole numbers do not depend on the order of rows, so that a rerun agrees.
+    pulls = sizes.groupBy(F.xxhash64("source").alias("group")).agg(
+        F.sum(F.floor(1000 * F.col("size") * pull)).alias("pulled"), F.sum("size").alias("words")
+    )
+    targets = source_targets(sizes, weights, share, most).withColumn("group", F.xxhash64("source"))
+    mean_pull = F.when(F.col("words") > 0, F.col("pulled") / F.col("words") / 1000).otherwise(0.0)
+    targets = targets.join(pulls, "group").withColumn("mean_pull", mean_pull).drop("pulled", "words")
+    targets = materialize(targets.withColumnRenamed("source", "_source"), "targets")
     odds = lambda p: p / (1 - p)
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id", "size"), 12) + 0.5) / F.lit(float(1 << 52))
     copies = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
@@ -124,6 +137,8 @@ def mix(
         .drop("_source")
         .withColumn("whole", F.floor(copies + 1e-12))
         .withColumn("chance", F.greatest(copies - F.col("whole"), F.lit(0.0)))
+        # The mean by words of what is added is 0, and no chance leaves the range from 0 to 1.
+        .withColumn("chance", F.col("chance") + favour * F.least("chance", 1 - F.col("chance")) * (pull - F.col("mean_pull")))
         .withColumn("rest", F.col("target") - F.col("whole") * F.col("source_size"))
         .withColumn("pareto", odds(uniform) / odds(F.greatest("chance", F.lit(1e-12))))
         .withColumn("rank", F.col("pareto") / (1 + F.col("pareto")))

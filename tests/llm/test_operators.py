@@ -135,6 +135,20 @@ def test_mix_meets_targets(spark, none):
     assert mixing.mix(mixing.word_counts(none)).count() == 0
 
 
+def test_mix_draws_long_documents_by_their_own_chances(spark):
+    # One source takes 150% of its words: all documents once, and about half of them again.
+    rows = [(i, "a", 2000 if i % 2 else 100) for i in range(8000)]
+    sizes = spark.createDataFrame(rows, "doc_id bigint, source string, size bigint")
+    pull = {size: size / (size + 500) for size in (100, 2000)}
+    mean = (100 * pull[100] + 2000 * pull[2000]) / 2100
+    for favour in (0.0, 0.5):
+        found = mixing.mix(sizes, favour=favour).collect()
+        assert abs(sum(r.taken for r in found) - 1.5 * sum(size for _, _, size in rows)) <= 1000
+        for size in pull:
+            again = np.mean([r.copies - 1 for r in found if r.size == size])
+            assert abs(again - (0.5 + favour * 0.5 * (pull[size] - mean))) < 0.035
+
+
 def test_line_rules(spark, none):
     rng = random.Random(3)
     notice = prose(rng, 40)
@@ -146,6 +160,18 @@ def test_line_rules(spark, none):
     assert [found[i].base_failed for i in (12, 13, 14)] == [True, True, True]
     assert found[14].n_repeat_words == 90
     assert line_rules.judge(none).count() == 0
+    left = line_rules.without_common_lines(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    lines = {i: [x for x in (t or "").split("\n") if x != notice] for i, t, _ in rows}
+    assert {r.doc_id: r.text for r in left} == {i: "\n".join(kept) for i, kept in lines.items()}
+
+
+def test_lines_of_a_small_share_of_a_large_host_are_allowed(spark):
+    rng = random.Random(5)
+    line = prose(rng, 40)
+    texts = [f"{prose(rng, 30)}\n{line}" for _ in range(15)] + [prose(rng, 60) for _ in range(1600)]
+    docs = spark.createDataFrame([(i, t, "host") for i, t in enumerate(texts)], "doc_id bigint, text string, source string")
+    assert line_rules.judge(docs).where("doc_id < 15 and kept").count() == 15
+    assert line_rules.judge(docs, share=0.0).where("doc_id < 15 and kept").count() == 0
 
 
 def test_languages_are_told_apart_on_held_out_texts(spark):
