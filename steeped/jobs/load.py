@@ -280,12 +280,15 @@ def resume_sales_load(
     staged_lines: DataFrame,
     seed: int = 42,
     menu: DataFrame | None = None,
+    numbered: bool = False,
 ) -> DataFrame:
     """Finish a sales load that stopped partway, adding only what is missing.
 
     With ``menu``, its products are upserted and its recipe pairs inserted
     again first; both steps are idempotent, so whatever part of them was
-    already done is not repeated.  The batch must be the whole one and keep the
+    already done is not repeated.  ``numbered`` says that the menu holds its
+    product ids already, as when rejected rows were left out after numbering.
+    The batch must be the whole one and keep the
     rules of ``load_sales_batch``, but that staged rows may be stored already
     with the same values (orders: id, date and total).  Otherwise
     ``BatchRejected`` is raised and no table changes.  Missing orders get the
@@ -293,7 +296,9 @@ def resume_sales_load(
     Returns (table_name, rows_already_loaded, rows_added).
     """
     current = read_tables(spark, warehouse, S.MODEL_TABLES)
-    after, dimension_rows = _menu_changes(current, menu) if menu is not None else ({}, [])
+    after, dimension_rows = {}, []
+    if menu is not None:
+        after, dimension_rows = _menu_changes(current, menu if numbered else M.number_menu(menu))
     problems = L.batch_problems(
         staged_orders,
         staged_lines,
@@ -319,13 +324,12 @@ def resume_sales_load(
     return _report(spark, dimension_rows + rows, "table_name string, rows_already_loaded bigint, rows_added bigint")
 
 
-def _menu_changes(current: dict[str, DataFrame], menu: DataFrame) -> tuple[dict[str, DataFrame], list[tuple]]:
-    """The tables that the menu's products and recipe pairs change, as they will be, without writing them.
+def _menu_changes(current: dict[str, DataFrame], numbered: DataFrame) -> tuple[dict[str, DataFrame], list[tuple]]:
+    """The tables that a numbered menu's products and recipe pairs change, as they will be, without writing them.
 
     Also reports, per table, the batch rows already stored as they are and the
     rows still to write (changed or new products, new recipe pairs).
     """
-    numbered = M.number_menu(menu)
     if numbered.where(~M.price_is_money("unit_price")).limit(1).count():
         raise BatchRejected({"menu_bad_price": 1})
     batch = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()), "menu-batch")

@@ -152,6 +152,17 @@ def quarantine_menu(numbered: DataFrame) -> DataFrame:
     )
 
 
+def accepted_rows(numbered: DataFrame) -> DataFrame:
+    """The rows of a numbered menu that ``rejection_reason`` accepts; the others keep their place in the numbering."""
+    return numbered.where(rejection_reason().isNull())
+
+
+def rejected_rows(numbered: DataFrame) -> DataFrame:
+    """The rows of a numbered menu that cannot be loaded, as written in the menu, with the ``reason`` of each."""
+    rejects = numbered.withColumn("reason", rejection_reason()).where(F.col("reason").isNotNull())
+    return rejects.select("source_pos", "product_id", "product_name", "unit_price", "reason")
+
+
 def upsert_preview(products: DataFrame, batch: DataFrame) -> DataFrame:
     """What merging ``batch`` into ``products`` would do to each product id, without writing.
 

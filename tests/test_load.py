@@ -13,6 +13,7 @@ from steeped import schema as S
 from steeped.jobs import load as J
 from steeped.operators.merges import BatchRejected
 from steeped.plans import load as L
+from steeped.plans import menu as M
 from steeped.sources.tables import read_table
 from tests.fixtures import ROWS, write_root
 
@@ -188,6 +189,19 @@ def test_resume_with_a_bad_menu_changes_nothing(spark, scratch):
     assert before == after
 
 
+def test_resume_with_the_accepted_menu_rows_keeps_product_ids(spark, scratch):
+    wh = write_root(spark, os.path.join(scratch, "wh"))
+    o, li = batch(spark, GOOD_ORDERS, GOOD_LINES)
+    # The first line's price is deliberately broken for the test.
+    broken = [(GOOD_MENU[0][0], GOOD_MENU[0][1], "free", *GOOD_MENU[0][3:]), *GOOD_MENU[1:]]
+    accepted = M.accepted_rows(M.number_menu(menu(spark, broken)))
+    before = {r.product_id: r.product_name for r in read_table(spark, wh, "products").collect()}
+    J.resume_sales_load(spark, wh, o, li, menu=accepted, numbered=True)
+    after = {r.product_id: r.product_name for r in read_table(spark, wh, "products").collect()}
+    expected = {r.product_id: r.product_name for r in M.clean_menu(menu(spark, GOOD_MENU)).collect()}
+    assert after == {**expected, 1: before[1]}
+
+
 @pytest.mark.parametrize(
     "orders, lines, problem",
     [
