@@ -354,10 +354,14 @@ def _menu_changes(current: dict[str, DataFrame], numbered: DataFrame) -> tuple[d
 def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, seed: int = 42) -> DataFrame:
     """Clean the menu under ``root``, generate a sales year from it and write four staging CSVs.
 
-    Returns (file_name, rows) as read back from the written files.
+    Menu rows without a usable price or name are not staged or sold; they keep
+    their place in the numbering and are written to ``menu_quarantine`` beside
+    the files, with the reason.  Returns (file_name, rows) as read back from the written files.
     """
     out = out or work_path(spark, "sales-stage")
-    numbered = M.number_menu(read_table(spark, root, "menu_rows"))
+    menu = M.number_menu(read_table(spark, root, "menu_rows"))
+    M.rejected_rows(menu).write.mode("overwrite").parquet(f"{out}/menu_quarantine")
+    numbered = M.accepted_rows(menu)
     products = materialize(M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames()))
     recipe = M.menu_to_recipe(numbered)
     orders, items = G.generate_sales(products, seed=seed)
@@ -381,7 +385,8 @@ def seed_sales_stage(spark: SparkSession, root: str, out: str | None = None, see
 def seed_database(spark: SparkSession, root: str, warehouse: str | None = None, seed: int = 42) -> DataFrame:
     """Create the tables, load base data, clean the menu, generate a sales year and load it.
 
-    Base data and the menu come from ``root``.  After a rejected base load,
+    Base data and the menu come from ``root``; menu rows without a usable
+    price or name are left out and keep their place in the numbering.  After a rejected base load,
     which leaves no cashier, the run stops; both outcomes are logged.
     Returns the row count of each model table after the run.
     """
@@ -390,12 +395,13 @@ def seed_database(spark: SparkSession, root: str, warehouse: str | None = None,
     if table_is_empty(spark, warehouse, "employees"):
         log.warning("the base load was rejected; no sales are generated")
         return _row_counts(spark, warehouse)
-    menu = read_table(spark, root, "menu_rows")
-    numbered = M.number_menu(menu)
+    numbered = M.accepted_rows(M.number_menu(read_table(spark, root, "menu_rows")))
     products = M.clean_numbered(numbered).select(*S.PRODUCTS.fieldNames())
     orders, items = G.generate_sales(products, seed=seed)
     orders = materialize(orders)
     items = materialize(items)
-    outcome = load_sales_batch(spark, warehouse, menu, orders, items, seed)
-    log.info("sales load: %s", [tuple(r) for r in outcome.collect()])
+    try:
+        log.info("sales load: %s", _load_batch(spark, warehouse, products, M.menu_to_recipe(numbered), orders, items, seed))
+    except BatchRejected as rejected:
+        log.warning("sales batch rejected: %s", rejected)
     return _row_counts(spark, warehouse)

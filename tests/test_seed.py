@@ -40,6 +40,19 @@ def test_stage_files_round_trip(spark, scratch):
     assert sorted(tuple(r) for r in recipe.collect()) == [("1", "milk tea", "1.0"), ("1", "plum", "1.0"), ("2", "fig", "1.0"), ("3", "lid", "1.0")]
 
 
+def test_stage_leaves_out_menu_rows_without_a_price(spark, scratch):
+    # Two menu lines are deliberately broken for the test.
+    rows = {**ROWS, "menu_rows": [MENU[0], (2, "free tea", "free", "fig", None), (3, "lid", "1.00", "lid", ""), (4, "x", None, None, None)]}
+    root, out = write_root(spark, os.path.join(scratch, "shop"), rows), os.path.join(scratch, "stage")
+    J.seed_sales_stage(spark, root, out).collect()
+    products = read_stage_csv(spark, f"{out}/products_stage", "products")
+    assert sorted(r.product_id for r in products.collect()) == [1, 3]
+    items = read_stage_csv(spark, f"{out}/order_items_stage", "staged_order_items")
+    assert {r.product_id for r in items.select("product_id").distinct().collect()} == {1, 3}
+    rejects = spark.read.parquet(f"{out}/menu_quarantine").collect()
+    assert sorted((r.product_id, r.reason) for r in rejects) == [(2, "bad_price"), (4, "bad_price")]
+
+
 def test_seeded_shop_is_consistent(spark, scratch):
     root = shop(spark, os.path.join(scratch, "shop"))
     wh = os.path.join(scratch, "wh")
