@@ -6,15 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from steeped import schema as S
+from steeped.operators.spread import spread
 
 
 def lines_by_order(lines: DataFrame, *columns) -> DataFrame:
-    """Line columns hash-partitioned on order_id, once.
+    """Line columns hash-partitioned on order_id, once, in tasks of a bounded number of lines.
 
     Collapsing copies (per order and line id), summing per order and joining
     orders all cluster on order_id, so they reuse this one shuffle.
     """
-    return lines.select("order_id", *columns).repartition("order_id")
+    return spread(lines.select("order_id", *columns), "order_id")
 
 
 def line_totals_per_order(lines: DataFrame) -> DataFrame:
