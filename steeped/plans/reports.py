@@ -25,6 +25,7 @@ from steeped.functions import calendar as C
 from steeped.functions.text import WHITESPACE_CLASS, strip_lower
 from steeped.operators.rollups import line_totals_per_order, lines_by_order
 from steeped.operators.sequence import running_total
+from steeped.operators.spread import spread, task_count
 
 # ---------------------------------------------------------------------------
 # Headline counts
@@ -866,6 +867,9 @@ def top_product_pairs(lines: DataFrame, k: int = 20, hot_basket: int = HOT_BASKE
         F.col("product_id").alias("product_b"),
         F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)).alias("_part"),
     )
+    tasks = task_count(lines)
+    if tasks:
+        a, b = (spread(side, "order_id", "_part", tasks=tasks) for side in (a, b))
     return (
         a.join(b, ["order_id", "_part"])
         .where(F.col("product_a") < F.col("product_b"))
