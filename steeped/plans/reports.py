@@ -751,7 +751,7 @@ HAVING count(DISTINCT employee_id) > 1 ORDER BY 1
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
     """One row per order_item_id; stored copies of a line are identical."""
-    return lines.dropDuplicates(["order_item_id"])
+    return spread(lines, "order_item_id").dropDuplicates(["order_item_id"])
 
 
 def reconcile_order_totals(orders: DataFrame, lines: DataFrame) -> DataFrame:
