@@ -996,7 +996,7 @@ def modification_rate_by_product(lines: DataFrame, modifications: DataFrame) ->
     line with many changes counts once and the join stays one row per line.
     """
     modified = modifications.select("order_item_id").distinct().withColumn("_modified", F.lit(1))
-    per_line = lines.select("order_item_id", "product_id").distinct()
+    per_line = spread(lines.select("order_item_id", "product_id"), "order_item_id").distinct()
     return (
         per_line.join(modified, "order_item_id", "left")
         .groupBy("product_id")
