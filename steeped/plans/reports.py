@@ -903,17 +903,23 @@ def order_details(
     empty modification fields.  The result is a chain of left joins on keys,
     kept flat rather than nested so that no order or line is gathered into one
     value, however many lines it has.  Stored copies of a line count once.
+
+    Lines meet their modifications where their copies are removed, on the
+    line id, and names come last, so that no name or modification is shuffled
+    more often than its order id requires.
     """
     staff = employees.select("employee_id", F.col("name").alias("employee_name"), "role")
-    once = lines.dropDuplicates(["order_item_id"])
-    items = once.join(products.select("product_id", "product_name"), "product_id", "left")
     mods = modifications.select(
         "order_item_id", "modification_id", "ingredient_id", "modification_type", "quantity_change", "price_change"
     )
+    items = distinct_lines(lines).join(mods, "order_item_id", "left")
+    tasks = task_count(orders, lines)
+    if tasks:
+        orders, items = (spread(side, "order_id", tasks=tasks) for side in (orders, items))
     return (
-        orders.join(staff, "employee_id", "left")
-        .join(items, "order_id", "left")
-        .join(mods, "order_item_id", "left")
+        orders.join(items, "order_id", "left")
+        .join(staff, "employee_id", "left")
+        .join(products.select("product_id", "product_name"), "product_id", "left")
         .select(
             "order_id",
             "order_date",
