@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from steeped import schema as S
 from steeped.functions.calendar import iso_dow
 from steeped.functions.text import strip
+from steeped.operators.spread import spread
 
 
 def _daily_orders(orders: DataFrame) -> DataFrame:
@@ -134,7 +135,8 @@ def ingredient_usage_with_modifications(
     applied but counted.  Returns ingredient_id, ingredient_name, recipe_use,
     added, removed, net_use, modifications_applied, modifications_ignored.
     """
-    distinct = lines.dropDuplicates(["order_item_id"]).select("order_item_id", "product_id", "quantity")
+    columns = lines.select("order_item_id", "product_id", "quantity")
+    distinct = spread(columns, "order_item_id").dropDuplicates(["order_item_id"])
     units = distinct.groupBy("product_id").agg(F.sum("quantity").cast("bigint").alias("units"))
     base = (
         units.join(recipe.select("product_id", "ingredient_id", "quantity_per_unit"), "product_id")
