@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from steeped.jobs.load import loadable_batch
+from steeped import session
+from steeped.jobs import load as load_jobs
 from steeped.plans import batches, crawl, purchasing, staffing
 from steeped.plans import reports as R
 from steeped.sources.tables import read_table
@@ -223,4 +224,5 @@ def late_batch_impact(spark: SparkSession, root: str) -> DataFrame:
 
 def batch_stockouts(spark: SparkSession, root: str) -> DataFrame:
     recipe, inventory = _t(spark, root, "product_recipe"), _t(spark, root, "inventory")
-    return batches.batch_stockouts(*loadable_batch(spark, root), recipe, inventory)
+    orders, lines = (session.materialize(rows, "loadable") for rows in load_jobs.loadable_batch(spark, root))
+    return batches.batch_stockouts(orders, lines, recipe, inventory)

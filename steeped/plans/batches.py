@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from steeped import schema as S
 from steeped.operators.sequence import running_total
+from steeped.operators.spread import spread, task_count
 from steeped.plans.load import QUARANTINE_STAGED_LINES_SQL, QUARANTINE_STAGED_ORDERS_SQL
 
 
@@ -63,6 +64,9 @@ def batch_stockouts(orders: DataFrame, lines: DataFrame, recipe: DataFrame, inve
     so one ingredient in every drink does not end up in one task.  Ingredients
     that never run short have no row.
     """
+    tasks = task_count(orders, lines)
+    if tasks:
+        orders, lines = (spread(rows, "order_id", tasks=tasks) for rows in (orders, lines))
     units = lines.groupBy("order_id", "product_id").agg(F.sum("quantity").alias("units"))
     use = (F.col("units") * F.col("quantity_per_unit")).cast("decimal(28,1)")
     used = (

@@ -14,6 +14,7 @@ from steeped import schema as S
 from steeped.functions.draws import keyed_draw
 from steeped.operators.merges import held_rows
 from steeped.operators.sequence import assign_dense_ids
+from steeped.operators.spread import spread, task_count
 from steeped.session import materialize
 
 
@@ -116,6 +117,18 @@ def dimension_violations(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def _by_key(staged: DataFrame, stored: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """Staged rows and the stored ids, both dealt by ``key`` if the batch is large.
+
+    A small batch is left as it is, so that it can be sent to the stored table.
+    """
+    ids = stored.select(key)
+    if not task_count(staged):
+        return staged, ids
+    tasks = task_count(staged, stored)
+    return spread(staged, key, tasks=tasks), spread(ids, key, tasks=tasks)
+
+
 def quarantine_orders(staged: DataFrame, orders: DataFrame) -> DataFrame:
     """Each distinct staged order row with its copies and the first reason it cannot load.
 
@@ -123,9 +136,10 @@ def quarantine_orders(staged: DataFrame, orders: DataFrame) -> DataFrame:
     staged row has the id), ``id_exists`` (id already loaded); NULL = accepted.
     """
     cols = S.STAGED_ORDERS.fieldNames()
+    staged, stored = _by_key(staged, orders, "order_id")
     distinct = staged.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     variants = distinct.groupBy("order_id").agg(F.count(F.lit(1)).alias("_variants"))
-    loaded = held_rows(orders.select("order_id"), distinct, ["order_id"]).distinct().withColumn("_loaded", F.lit(True))
+    loaded = held_rows(stored, distinct, ["order_id"]).distinct().withColumn("_loaded", F.lit(True))
     flagged = distinct.join(variants, "order_id", "left").join(loaded, "order_id", "left")
     reason = (
         F.when(_any([F.col(c).isNull() for c in cols]), F.lit("null_field"))
@@ -144,9 +158,10 @@ def quarantine_lines(
     ``unknown_order`` (order not accepted), ``unknown_product``; NULL = accepted.
     """
     cols = S.ORDER_ITEMS.fieldNames()
+    staged_lines, stored = _by_key(staged_lines, lines, "order_item_id")
     distinct = staged_lines.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
     variants = distinct.groupBy("order_item_id").agg(F.count(F.lit(1)).alias("_variants"))
-    held = held_rows(lines.select("order_item_id"), distinct, ["order_item_id"])
+    held = held_rows(stored, distinct, ["order_item_id"])
     loaded = held.distinct().withColumn("_loaded", F.lit(True))
     ok_orders = accepted_orders.select("order_id").distinct().withColumn("_order_ok", F.lit(True))
     known = products.select("product_id").distinct().withColumn("_product_ok", F.lit(True))
