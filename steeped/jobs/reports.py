@@ -219,7 +219,7 @@ def archive_recrawl_delta(spark: SparkSession, root: str) -> DataFrame:
 
 
 def late_batch_impact(spark: SparkSession, root: str) -> DataFrame:
-    return batches.late_batch_impact(loadable_batch(spark, root)[0], _t(spark, root, "shop_orders"))
+    return batches.late_batch_impact(load_jobs.loadable_batch(spark, root)[0], _t(spark, root, "shop_orders"))
 
 
 def batch_stockouts(spark: SparkSession, root: str) -> DataFrame:
