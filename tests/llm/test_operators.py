@@ -107,6 +107,23 @@ def test_repeated_strings_are_removed_as_by_brute_force(docs, texts, none):
     assert repeats.without_repeats(none, length).count() == 0
 
 
+def test_repeated_runs_of_words_are_removed_as_by_brute_force(docs, texts, none):
+    length = 12
+    words = {i: text.split() for i, text in texts.items()}
+    places = Counter(tuple(w[k : k + length]) for w in words.values() for k in range(len(w) - length + 1))
+    assert max(places.values()) > 1
+    for row in repeats.without_repeats(docs, length, words=True).collect():
+        found = words[row.doc_id]
+        gone = np.zeros(len(found), bool)
+        for k in range(len(found) - length + 1):
+            if places[tuple(found[k : k + length])] > 1:
+                gone[k : k + length] = True
+        assert bytes(row.text).split() == [w for w, x in zip(found, gone) if not x]
+        assert gone.any() or bytes(row.text) == texts[row.doc_id]
+        assert row.n_bytes - row.n_removed == len(row.text)
+    assert repeats.without_repeats(none, length, words=True).count() == 0
+
+
 def test_packing_is_whole_and_gapless(docs, texts, none):
     path, capacity = vocabulary_path("word_bpe_49k.json"), 128
     tokenizer, rows = Tokenizer.from_file(path), packing.packed(docs, path, capacity).collect()
