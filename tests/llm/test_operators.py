@@ -20,7 +20,7 @@ import corpus_pipeline
 from steeped.llm import extraction, language, line_rules, lm_score, mixing, packing, repeats, simhash, vectors, warc
 from steeped.llm.attention import AttentionModel
 from steeped.llm.components import connected
-from steeped.llm.tokens import vocabulary_path
+from steeped.llm.tokens import WordIds, vocabulary_path
 
 DOCUMENT = "doc_id bigint, text string, lang string, source string, row int, length int, n int"
 
@@ -311,6 +311,24 @@ def test_a_subword_depends_on_those_far_before_it():
     assert abs(last(ids) - last(changed)) > 1e-5
 
 
+def test_every_training_text_teaches_the_language_model(spark):
+    path = vocabulary_path("word_bpe_49k.json")
+    ids = WordIds(path)
+    size = ids.tokenizer.get_vocab_size()
+    rng = random.Random(12)
+    texts = [prose(rng, rng.randint(0, 80)) for _ in range(50)]
+    rows = spark.createDataFrame([(i, t.encode()) for i, t in enumerate(texts)] + [(50, None)], "row bigint, text binary").repartition(4)
+    rare = spark.createDataFrame([], "row bigint, starts array<struct<prefix binary, n bigint, ends bigint>>")
+    end = (size - 1).to_bytes(4, "little")
+    model = AttentionModel(np.ones(size))
+    before = model.weights["query"].copy()
+    model.take(lm_score.lessons(rows, rare, model, lambda: lm_score.Continuations(path, {end: (51, 51)}, 1000), end))
+    read = np.concatenate([np.frombuffer(ids.of_text(t.lower().encode()) + end, np.uint32) for t in [*texts, ""]])
+    # Each subword is shared out among the distributions.
+    assert model.counts.sum(axis=1) == pytest.approx(np.bincount(read, minlength=size), abs=1e-3)
+    assert np.abs(model.weights["query"] - before).max() > 0
+
+
 def test_rare_words_get_their_chances(spark):
     path, word = vocabulary_path("word_bpe_49k.json"), b"zyxwvq"
     prefixes = lm_score.prefix_counts(spark.createDataFrame([(word, 2)], "word binary, n bigint"), path)
