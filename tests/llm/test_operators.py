@@ -11,6 +11,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -269,6 +270,27 @@ def test_similar_vectors_are_found_in_a_large_label_that_shares_a_direction(spar
     assert np.mean([found[i] == found[11000 + i] for i in pairs]) >= (1 if window == 1024 else 0.99)
 
 
+@pytest.mark.parametrize(("bits", "passes"), [(0, 1), (4, 30)])
+def test_labels_of_all_sizes_are_searched_by_buckets(bits, passes):
+    rng = np.random.default_rng(14)
+    x = rng.standard_normal((400, 16)).astype(np.float32)
+    x[200:] = x[:200] + 0.05 * rng.standard_normal((200, 16))
+    same = lambda value, kind: pa.array([value] * len(x), kind)
+    columns = {
+        "row": pa.array(range(len(x)), pa.int64()),
+        "label": same(0, pa.int32()),
+        "size": same(16, pa.int32()),
+        "vector": pa.array([v.tobytes() for v in x], pa.binary()),
+        "centre": same([0.0] * 16, pa.list_(pa.float64())),
+        "bits": same(bits, pa.int32()),
+        "passes": same(passes, pa.int32()),
+    }
+    buckets = [batch.column("bucket").to_numpy() for batch in vectors._buckets(iter([pa.record_batch(columns)]), 5)]
+    assert [len(b) for b in buckets] == [len(x)] * passes
+    assert all(len(np.unique(b)) == 1 << bits for b in buckets)
+    assert np.any([b[:200] == b[200:] for b in buckets], axis=0).all()
+
+
 def test_main_text_leaves_out_the_frame(spark):
     rng = random.Random(7)
     rows, want = [], []
