@@ -360,6 +360,30 @@ def test_rare_words_get_their_chances(spark):
     assert chances.tolist() == pytest.approx([0.002] + [1] * (len(chances) - 1))
 
 
+def test_rare_and_frequent_words_score_alike(docs, monkeypatch):
+    """Where a word's counts come from, a task's table or a join, makes no difference to its text."""
+    marked = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 7, 2))
+    monkeypatch.setattr(lm_score, "lessons", lambda *_: {})
+    found = []
+    for frequent in (1, 1000, 1 << 40):
+        monkeypatch.setattr(lm_score, "FREQUENT", frequent)
+        rows = lm_score.score_texts(marked, vocabulary_path("word_bpe_49k.json")).collect()
+        found.append([x for r in sorted(rows, key=lambda r: r.doc_id) for x in (r.n_known, r.base_score, r.score)])
+    assert found[0] == pytest.approx(found[2], rel=1e-6)
+    assert found[1] == pytest.approx(found[2], rel=1e-6)
+
+
+def test_texts_are_sent_once_to_be_scored(docs, monkeypatch):
+    written = []
+    store = lm_score.materialize
+    monkeypatch.setattr(lm_score, "materialize", lambda df, *label, **options: written.append(df.columns) or store(df, *label, **options))
+    marked = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 7, 2))
+    scored = lm_score.score_texts(marked, vocabulary_path("word_bpe_49k.json"))
+    assert sum("text" in columns for columns in written) == 1
+    assert "starts" in next(columns for columns in written if "text" in columns)
+    assert scored.count() == docs.count()
+
+
 def test_scores_follow_word_counts_and_prefer_known_prose(docs, texts):
     marked = docs.withColumn("held_out", language.held_out(F.col("doc_id"), 7, 2))
     rows = lm_score.score_texts(marked, vocabulary_path("word_bpe_49k.json")).collect()
